@@ -411,10 +411,7 @@ REPORT_MESSAGE_PUBLISH_SQL = with_ctes(*_CORE, JSON_CTES, select=MESSAGE_SELECT)
 PUBLISH_REPORTS_SQL = with_ctes(
     *_CORE, JSON_CTES, select=f"SELECT * FROM ({MESSAGE_SELECT}) WHERE hour_start = (SELECT max(hour_start) FROM means)"
 )
-REPORT_LOOKUP_SERVICE_SQL = with_ctes(
-    *_CORE,
-    JSON_CTES,
-    select="""SELECT r.request_id, CASE WHEN r.valid THEN 'ok' ELSE 'invalid' END AS status,
+LOOKUP_SERVICE_SELECT = """SELECT r.request_id, CASE WHEN r.valid THEN 'ok' ELSE 'invalid' END AS status,
   r.customer_id, CASE WHEN r.valid THEN r.served_hour END AS served_hour,
   CASE WHEN r.valid THEN '{"code":0,"msg":"成功","data":' || coalesce(j.json, '[]') || '}' END AS body
 FROM (
@@ -428,5 +425,5 @@ FROM (
             (route IN ('bydevice', 'bysubfactory', 'byfactory')
              AND regexp_full_match(customer_ref, '[0-9]{1,18}')) AS valid
           FROM api_requests)) q) r
-LEFT JOIN jsons j ON r.valid AND j.level = r.level AND j.hour_start = r.served_hour AND j.customer_id = r.customer_id""",
-)
+LEFT JOIN jsons j ON r.valid AND j.level = r.level AND j.hour_start = r.served_hour AND j.customer_id = r.customer_id"""
+REPORT_LOOKUP_SERVICE_SQL = with_ctes(*_CORE, JSON_CTES, select=LOOKUP_SERVICE_SELECT)
