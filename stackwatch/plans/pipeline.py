@@ -31,16 +31,26 @@ from stackwatch.sources.tables import read_table
 class EmissionPipeline:
     """Lazily built frames of the emission computation over ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, cfg: EmissionConfig = DEFAULT, ts_range=None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        cfg: EmissionConfig = DEFAULT,
+        ts_range=None,
+        decoded: DataFrame | None = None,
+    ):
         """``ts_range`` = (start, stop) restricts the readings to ``start <= ts < stop``.
 
         The restriction applies right after decoding, before any shuffle, so an
         hourly run or a partial rerun only moves the rows of its hours.
+        ``decoded`` replaces the decoded raw table, for example with the rows a
+        stream has collected for the hours it closes.
         """
         self.spark = spark
         self.base_dir = base_dir
         self.cfg = cfg
         self.ts_range = ts_range
+        self._decoded = decoded
 
     # --- inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -116,7 +126,7 @@ class EmissionPipeline:
     # --- readings -----------------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
-        decoded = rd.decode_cells(self.raw)
+        decoded = rd.decode_cells(self.raw) if self._decoded is None else self._decoded
         if self.ts_range is not None:
             start, stop = self.ts_range
             decoded = decoded.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(stop)))
