@@ -11,15 +11,17 @@ Each micro-batch, in ``foreachBatch``:
 1. decodes the rows and writes malformed ones to the quarantine table;
 2. upserts the readings table by (signal, second), newest version winning;
 3. appends counted rows of usable signals to a pending table partitioned by
-   (batch, hour), and rows stored too late to the late table;
+   (batch, UTC day), and rows stored too late to the late table;
 4. advances the store clock (the largest ``write_ts`` seen) and closes every
    pending hour whose allowance has passed: its means, alerts and three
    reports are computed with the batch operators, the report snapshots are
    written, and only then its messages.
 
-Every write replaces whole partitions named by the batch id or the hour, so a
-batch replayed after a failure rewrites the same rows: with the checkpointed
-source progress the outputs are exactly-once. :func:`close_open_hours` closes
+Every write replaces whole partitions named by the batch id (or, for the
+report snapshots, by the hour), so a batch replayed after a failure rewrites
+the same rows: with the checkpointed source progress the outputs are
+exactly-once. An hour is closed by exactly one batch, so the tables written at
+closing (means, alerts, messages) are partitioned by the closing batch. :func:`close_open_hours` closes
 what is still open once the input is known to be complete (end of a replay).
 """
 
@@ -33,11 +35,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stackwatch import schemas
 from stackwatch.config import DEFAULT, EmissionConfig
-from stackwatch.functions import add_seconds, hour_start, seconds_between
+from stackwatch.functions import add_seconds, hour_start, seconds_between, utc_date
 from stackwatch.operators import readings as rd
+from stackwatch.operators import serving as sv
 from stackwatch.plans.analytics_jobs import exceedances
 from stackwatch.plans.pipeline import EmissionPipeline
-from stackwatch.plans.report_jobs import publish_stored, read_stored_reports, store_reports
+from stackwatch.plans.report_jobs import read_stored_reports, store_reports
 from stackwatch.sources import sinks
 from stackwatch.sources.sinks import hour_label
 
@@ -65,12 +68,12 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
 TABLE_SCHEMAS = {
     "quarantine": "row_key string, reason string, val_text string, write_ts timestamp, batch_id bigint",
     "late": "signal_no string, ts timestamp, hour_start timestamp, write_ts timestamp, val_text string, delay_s bigint, batch_id bigint",
-    "pending": "signal_no string, ts timestamp, val_text string, flag string, write_ts timestamp, batch_id bigint, hour string",
+    "pending": "signal_no string, ts timestamp, val_text string, flag string, write_ts timestamp, hour string, batch_id bigint, day date",
     "clock": "clock timestamp, batch_id bigint",
     "closed": "hour string, batch_id bigint",
-    "means": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, n_readings bigint, n_values bigint, hour string",
-    "alerts": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, limit_value double, ratio double, hour string",
-    "messages": "key string, hour_start timestamp, customer_id bigint, n_rows bigint, value string, topic string, hour string",
+    "means": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, n_readings bigint, n_values bigint, close_batch bigint",
+    "alerts": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, limit_value double, ratio double, close_batch bigint",
+    "messages": "key string, hour_start timestamp, customer_id bigint, n_rows bigint, value string, topic string, close_batch bigint",
     "readings": "signal_no string, ts timestamp, value double, val_text string, flag string, write_ts timestamp, n_versions bigint, day date",
 }
 
@@ -131,9 +134,9 @@ class HourlyStream:
         )
         _overwrite_partitions(late, lay.late, "batch_id")
         counted = usable.where(F.col("write_ts") < close_at).select(
-            *DECODED_COLUMNS, hour_label("hour_start").alias("hour"), tag
+            *DECODED_COLUMNS, hour_label("hour_start").alias("hour"), tag, utc_date("ts").alias("day")
         )
-        _overwrite_partitions(counted, lay.pending, "batch_id", "hour")
+        _overwrite_partitions(counted, lay.pending, "batch_id", "day")
 
     # --- closing hours -----------------------------------------------------------------------------
     def _open_hours(self, final: bool) -> list[str]:
@@ -142,7 +145,6 @@ class HourlyStream:
         pending = _read(spark, lay.pending)
         if pending is None:
             return []
-        # Only the partition column is read: the hour labels of the pending rows.
         hours = pending.select("hour").distinct().withColumn("hour_start", hour_of_label(F.col("hour")))
         closed = _read(spark, lay.closed)
         if closed is not None:
@@ -164,14 +166,25 @@ class HourlyStream:
         labels = self._open_hours(final)
         if not labels:
             return
-        rows = _read(spark, lay.pending).where(F.col("hour").isin(labels)).select(*DECODED_COLUMNS)
+        days = sorted({label[:10] for label in labels})
+        rows = (
+            _read(spark, lay.pending)
+            .where(F.col("day").isin([F.lit(d).cast("date") for d in days]) & F.col("hour").isin(labels))
+            .select(*DECODED_COLUMNS)
+        )
         p = EmissionPipeline(spark, self.catalog_dir, cfg, decoded=rows)
-        means = p.means.withColumn("hour", hour_label("hour_start"))
-        _overwrite_partitions(means, lay.means, "hour")
-        _overwrite_partitions(exceedances(p.means, dict(cfg.limits)).withColumn("hour", hour_label("hour_start")), lay.alerts, "hour")
+        closer = F.lit(int(batch_id)).cast("long").alias("close_batch")
+        means = p.means.persist()
+        try:
+            _overwrite_partitions(means.select("*", closer), lay.means, "close_batch")
+            _overwrite_partitions(exceedances(means, dict(cfg.limits)).select("*", closer), lay.alerts, "close_batch")
+        finally:
+            means.unpersist()
         stored = store_reports(spark, p.reports, lay.snapshots)
         closing = stored.where(hour_label("hour_start").isin(labels))
-        publish_stored(spark, closing, lay.messages)
+        # Messages of the hours just closed, built from the stored snapshots.
+        messages = sv.report_messages(sv.report_json(closing)).select("*", closer)
+        _overwrite_partitions(messages, lay.messages, "close_batch")
         marks = spark.createDataFrame([(h,) for h in labels], "hour string").select(
             "hour", F.lit(int(batch_id)).cast("long").alias("batch_id")
         )
@@ -225,7 +238,7 @@ def stream_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     df = _read(spark, StreamLayout(root).alerts)
-    return df.drop("hour")
+    return df.drop("close_batch")
 
 
 def stream_late(spark: SparkSession, root: str) -> DataFrame:
