@@ -25,6 +25,7 @@ from stackwatch.operators import catalog as cat
 from stackwatch.operators import emissions as em
 from stackwatch.operators import readings as rd
 from stackwatch.functions import add_seconds, hour_start
+from stackwatch.session import work_root
 from stackwatch.sources.tables import read_table
 
 
@@ -184,10 +185,26 @@ class EmissionPipeline:
     def factory_report(self) -> DataFrame:
         return em.factory_report(self.emissions)
 
+    @cached_property
+    def shared_emissions(self) -> DataFrame:
+        """Emission rows written once to the checkpoint folder, for plans that need them several times.
+
+        The three report levels branch after the emission step; without this
+        each branch would scan and shuffle the readings again. The rows are
+        device-hours, far fewer than the readings, and the checkpoint is
+        reliable storage, so a lost executor does not recompute the readings.
+        """
+        work_root(self.spark)
+        return self.emissions.checkpoint(eager=True)
+
     @cached_property
     def reports(self) -> DataFrame:
         """All three report levels of every hour with readings, in one table."""
-        return em.combine_reports(self.device_report, self.branch_report, self.factory_report)
+        e = self.shared_emissions
+        enriched = em.enrich_device(e, self.dimension_b)
+        return em.combine_reports(
+            em.device_report(e, self.dimension_b), em.branch_report(enriched), em.factory_report(e)
+        )
 
     def latest_hour(self):
         """Start of the newest hour with a usable reading in its averaged window, or None.

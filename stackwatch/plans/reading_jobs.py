@@ -17,6 +17,7 @@ from stackwatch.operators import catalog as cat
 from stackwatch.operators import readings as rd
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
 from stackwatch.session import run_folder
+from stackwatch.sources.sinks import writer_tasks
 
 
 def decode_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
     p.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     (
         p.readings.withColumn("day", utc_date("ts"))
-        .repartitionByRange("day", "signal_no")
+        .repartitionByRange(writer_tasks(p.readings), "day", "signal_no")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(f"{out}/readings")

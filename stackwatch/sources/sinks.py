@@ -32,11 +32,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def writer_tasks(df: DataFrame) -> int:
+    """Tasks for a partitioned write: the session's shuffle partition count.
+
+    An explicit count keeps adaptive execution from coalescing a small
+    shuffle into one task, which would then write every partition's file in
+    sequence.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_snapshot(report: DataFrame, path: str) -> None:
-    """Write report rows partitioned by UTC hour, replacing only the hours present."""
+    """Write report rows partitioned by UTC hour, replacing only the hours present.
+
+    Rows are hash-partitioned by hour first, so each hour is one file written
+    by one task.
+    """
     (
         report.withColumn(HOUR_PARTITION, hour_label("hour_start"))
-        .repartition(HOUR_PARTITION)
+        .repartition(writer_tasks(report), HOUR_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_PARTITION)
@@ -128,7 +142,7 @@ def upsert_readings(spark: SparkSession, decoded: DataFrame, path: str) -> None:
             "n_versions",
             DAY_PARTITION,
         )
-        .repartitionByRange(DAY_PARTITION, "signal_no")
+        .repartitionByRange(writer_tasks(merged), DAY_PARTITION, "signal_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_PARTITION)
