@@ -63,16 +63,42 @@ def request_retry_detection(spark: SparkSession, base_dir: str, window_seconds:
     Requests are ordered per (route, customer_ref) by time, then id. A request
     is a retry when the previous identical request is at most the window
     before it; a chain of retries points to its first request.
+
+    The ordered scan runs per (route, customer_ref, UTC hour), so one busy
+    key is spread over its hours instead of one task. Hours are stitched with
+    a small per-hour summary: an hour's first request looks back to the last
+    request of the key's previous hour, and requests before an hour's first
+    chain start inherit the last chain start of an earlier hour.
     """
-    req = EmissionPipeline(spark, base_dir).table("api_requests")
-    w = Window.partitionBy("route", "customer_ref").orderBy("requested_at", "request_id")
-    prev = F.lag("requested_at").over(w)
-    micros = F.unix_micros("requested_at") - F.unix_micros(prev)
-    flagged = req.withColumn("is_retry", F.coalesce(micros <= F.lit(int(window_seconds * 1_000_000)), F.lit(False)))
-    chain_start = F.last(F.when(~F.col("is_retry"), F.col("request_id")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)
+    req = EmissionPipeline(spark, base_dir).table("api_requests").withColumn(
+        "bucket", F.unix_seconds(hour_start("requested_at"))
+    )
+    key = ["route", "customer_ref"]
+    limit = F.lit(int(window_seconds * 1_000_000))
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy("requested_at", "request_id")
+    by_bucket = Window.partitionBy(*key).orderBy("bucket")
+    buckets = req.groupBy(*key, "bucket").agg(
+        F.min(F.struct("requested_at", "request_id")).alias("first"), F.max("requested_at").alias("last_at")
+    )
+    buckets = buckets.withColumn("prev_bucket_last", F.lag("last_at").over(by_bucket))
+    rows = req.join(buckets.select(*key, "bucket", "first", "prev_bucket_last"), [*key, "bucket"])
+    is_first = (F.col("requested_at") == F.col("first.requested_at")) & (F.col("request_id") == F.col("first.request_id"))
+    prev = F.when(is_first, F.col("prev_bucket_last")).otherwise(F.lag("requested_at").over(in_bucket))
+    gap = F.unix_micros("requested_at") - F.unix_micros(prev)
+    rows = rows.withColumn("is_retry", F.coalesce(gap <= limit, F.lit(False)))
+    start_in_bucket = F.last(F.when(~F.col("is_retry"), F.col("request_id")), ignorenulls=True).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    rows = rows.withColumn("start_in_bucket", start_in_bucket)
+    starts = rows.groupBy(*key, "bucket").agg(
+        F.max_by(F.when(~F.col("is_retry"), F.col("request_id")), F.when(~F.col("is_retry"), F.struct("requested_at", "request_id"))).alias("last_start")
+    )
+    carried = starts.withColumn(
+        "carried", F.last("last_start", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*key, "bucket", "carried")
+    return rows.join(carried, [*key, "bucket"]).select(
+        "request_id", "is_retry", F.coalesce("start_in_bucket", "carried").alias("original_id")
     )
-    return flagged.select("request_id", "is_retry", chain_start.alias("original_id"))
 
 
 def request_volume_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
