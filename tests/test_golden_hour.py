@@ -149,3 +149,20 @@ def test_factory_equals_branches_plus_unbranched(spark, scratch):
     }
     for key, total in ft.items():
         assert abs(total - branched.get(key, 0.0) - unbranched.get(key, 0.0)) <= 1e-6
+
+
+def test_rewriting_an_hour_replaces_it(spark, scratch):
+    first = g.write_tables(spark, f"{scratch}/first")
+    # The same catalog with the dust readings of D1 removed: the rewritten hour must lose D1's dust.
+    second = g.write_tables(spark, f"{scratch}/second", readings=[r for r in g.READINGS if r[0] != "105"])
+    root = f"{scratch}/snapshots"
+    pj.store_reports(spark, EmissionPipeline(spark, first).reports, root)
+    rerun = EmissionPipeline(spark, second, ts_range=(g.hour(0), g.hour(1)))
+    stored = pj.store_reports(spark, rerun.reports, root)
+    at_t0 = stored.where(F.unix_seconds("hour_start") == F.lit(g.T0))
+    d1 = at_t0.where("level = 'device' AND device_no = 'D1'").collect()
+    assert len(d1) == 1 and d1[0]["tdc_emission"] is None
+    # Other hours written by the first run are untouched, and no hour appears twice.
+    keys = stored.groupBy("level", "hour_start", "customer_id", "branch_factory", "device_no").count()
+    assert keys.where("count > 1").count() == 0
+    assert stored.where(F.unix_seconds("hour_start") == F.lit(g.T0 + 3600)).count() > 0
