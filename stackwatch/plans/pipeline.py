@@ -39,19 +39,23 @@ class EmissionPipeline:
         cfg: EmissionConfig = DEFAULT,
         ts_range=None,
         decoded: DataFrame | None = None,
+        catalog_sizes: dict[str, int] | None = None,
     ):
         """``ts_range`` = (start, stop) restricts the readings to ``start <= ts < stop``.
 
         The restriction applies right after decoding, before any shuffle, so an
         hourly run or a partial rerun only moves the rows of its hours.
         ``decoded`` replaces the decoded raw table, for example with the rows a
-        stream has collected for the hours it closes.
+        stream has collected for the hours it closes. ``catalog_sizes`` reuses
+        the catalog row counts of another plan over the same catalog.
         """
         self.spark = spark
         self.base_dir = base_dir
         self.cfg = cfg
         self.ts_range = ts_range
         self._decoded = decoded
+        if catalog_sizes is not None:
+            self.__dict__["catalog_sizes"] = catalog_sizes
 
     # --- inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -206,14 +210,22 @@ class EmissionPipeline:
             em.device_report(e, self.dimension_b), em.branch_report(enriched), em.factory_report(e)
         )
 
-    def latest_hour(self):
+    def latest_hour(self, pollutants_only: bool = False):
         """Start of the newest hour with a usable reading in its averaged window, or None.
 
         Keeping the newest version of a signal-second never changes which
         signal-seconds exist, so this needs no shuffle of the readings: one
-        map-side maximum over decoded rows of usable signals.
+        map-side maximum over decoded rows of usable signals. With
+        ``pollutants_only`` it is the newest hour of the device and factory
+        reports, since every pollutant mean gives a report row.
         """
-        rows = self.decoded.join(self.usable_signal_ids, "signal_no", "left_semi")
+        ids = self.usable_signal_ids
+        if pollutants_only:
+            ids = self._bounded(
+                cat.usable_catalog(self.catalog).where(cat.is_pollutant()).select("signal_no").distinct(),
+                self.catalog_sizes["signals"],
+            )
+        rows = self.decoded.join(ids, "signal_no", "left_semi")
         hs = hour_start("ts")
         row = (
             rows.where(F.col("ts") < add_seconds(hs, self.cfg.window_seconds))

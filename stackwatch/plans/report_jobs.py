@@ -155,13 +155,15 @@ def hourly_emission_run(
     with usable readings. Returns the stored rows of the hour.
     """
     root = output or run_folder(spark, "hourly-run")
+    full = EmissionPipeline(spark, base_dir, cfg)
+    full_sizes = full.catalog_sizes
     if as_of is None:
-        latest = EmissionPipeline(spark, base_dir, cfg).latest_hour()
+        latest = full.latest_hour()
         if latest is None:
             return spark.createDataFrame([], REPORT_SCHEMA)
         as_of = latest + timedelta(hours=1)
     hour = run_hour(as_of)
-    p = EmissionPipeline(spark, base_dir, cfg, ts_range=(hour, hour + timedelta(hours=1)))
+    p = EmissionPipeline(spark, base_dir, cfg, ts_range=(hour, hour + timedelta(hours=1)), catalog_sizes=full_sizes)
     p.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     stored = store_reports(spark, p.reports, f"{root}/snapshots")
     hour_rows = stored.where(F.col("hour_start") == F.lit(hour))
@@ -225,27 +227,54 @@ def _default_customer(report: DataFrame):
     return row["c"]
 
 
-def _lookup(report: DataFrame, customer_id) -> DataFrame:
+def newest_report(spark: SparkSession, base_dir: str, level: str, cfg: EmissionConfig = DEFAULT) -> DataFrame:
+    """The rows of one report level whose hour is the level's newest.
+
+    An hour's report depends only on the readings of that hour, so the plan
+    is restricted to the newest hour with a pollutant reading (a map-side
+    maximum) instead of recomputing the whole history; only when that hour has
+    no row of the level (a branch report with no branch devices) does it fall
+    back to the full history.
+    """
+    full = EmissionPipeline(spark, base_dir, cfg)
+    attr = f"{level}_report"
+    latest = full.latest_hour(pollutants_only=True)
+    if latest is not None:
+        hour_plan = EmissionPipeline(
+            spark, base_dir, cfg, ts_range=(latest, latest + timedelta(hours=1)), catalog_sizes=full.catalog_sizes
+        )
+        one = getattr(hour_plan, attr)
+        one = one.persist()
+        if one.limit(1).count() > 0:
+            return one
+        one.unpersist()
+    report = getattr(full, attr)
+    newest = report.agg(F.max("hour_start").alias("newest_hour"))
+    return report.join(F.broadcast(newest), F.col("hour_start") == F.col("newest_hour")).drop("newest_hour")
+
+
+def _lookup(spark: SparkSession, base_dir: str, level: str, customer_id) -> DataFrame:
+    report = newest_report(spark, base_dir, level)
     if customer_id is None:
         customer_id = _default_customer(report)
     if customer_id is None:
         return report.limit(0)
-    return sv.lookup_report(report, int(customer_id))
+    return report.where(F.col("customer_id") == F.lit(int(customer_id)))
 
 
 def lookup_device_report(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
     """One customer's device rows of the newest hour (default: the smallest customer then)."""
-    return _lookup(EmissionPipeline(spark, base_dir).device_report, customer_id)
+    return _lookup(spark, base_dir, "device", customer_id)
 
 
 def lookup_branch_report(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
     """One customer's branch rows of the newest hour."""
-    return _lookup(EmissionPipeline(spark, base_dir).branch_report, customer_id)
+    return _lookup(spark, base_dir, "branch", customer_id)
 
 
 def lookup_factory_report(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
     """One customer's factory row of the newest hour."""
-    return _lookup(EmissionPipeline(spark, base_dir).factory_report, customer_id)
+    return _lookup(spark, base_dir, "factory", customer_id)
 
 
 def report_json(spark: SparkSession, base_dir: str) -> DataFrame:
