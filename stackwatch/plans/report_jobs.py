@@ -227,34 +227,40 @@ def _default_customer(report: DataFrame):
     return row["c"]
 
 
-def newest_report(spark: SparkSession, base_dir: str, level: str, cfg: EmissionConfig = DEFAULT) -> DataFrame:
-    """The rows of one report level whose hour is the level's newest.
+def newest_reports(spark: SparkSession, base_dir: str, levels=("device", "branch", "factory"), cfg: EmissionConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The rows of each report level whose hour is that level's newest.
 
     An hour's report depends only on the readings of that hour, so the plan
     is restricted to the newest hour with a pollutant reading (a map-side
-    maximum) instead of recomputing the whole history; only when that hour has
-    no row of the level (a branch report with no branch devices) does it fall
-    back to the full history.
+    maximum) instead of recomputing the whole history. Device and factory
+    reports always have rows in that hour; only a level without a row there
+    (a branch report when that hour has no branch device) falls back to the
+    full history.
     """
     full = EmissionPipeline(spark, base_dir, cfg)
-    attr = f"{level}_report"
     latest = full.latest_hour(pollutants_only=True)
+    hour_plan = None
     if latest is not None:
         hour_plan = EmissionPipeline(
             spark, base_dir, cfg, ts_range=(latest, latest + timedelta(hours=1)), catalog_sizes=full.catalog_sizes
         )
-        one = getattr(hour_plan, attr)
-        one = one.persist()
-        if one.limit(1).count() > 0:
-            return one
-        one.unpersist()
-    report = getattr(full, attr)
-    newest = report.agg(F.max("hour_start").alias("newest_hour"))
-    return report.join(F.broadcast(newest), F.col("hour_start") == F.col("newest_hour")).drop("newest_hour")
+    out = {}
+    for level in levels:
+        attr = f"{level}_report"
+        if hour_plan is not None:
+            one = getattr(hour_plan, attr).persist()
+            if one.limit(1).count() > 0:
+                out[level] = one
+                continue
+            one.unpersist()
+        report = getattr(full, attr)
+        newest = report.agg(F.max("hour_start").alias("newest_hour"))
+        out[level] = report.join(F.broadcast(newest), F.col("hour_start") == F.col("newest_hour")).drop("newest_hour")
+    return out
 
 
 def _lookup(spark: SparkSession, base_dir: str, level: str, customer_id) -> DataFrame:
-    report = newest_report(spark, base_dir, level)
+    report = newest_reports(spark, base_dir, levels=(level,))[level]
     if customer_id is None:
         customer_id = _default_customer(report)
     if customer_id is None:
@@ -283,14 +289,18 @@ def report_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lookup response of every known customer at every level for the newest hour."""
+    """Lookup response of every known customer at every level for the level's newest hour.
+
+    Only the newest hour of each level is computed and rendered.
+    """
     p = EmissionPipeline(spark, base_dir)
     customers = (
         p.signals.select("customer_id")
         .unionByName(p.devices.select("customer_id"))
         .where(F.col("customer_id").isNotNull())
     )
-    reports = p.reports
+    newest = newest_reports(spark, base_dir)
+    reports = em.combine_reports(newest["device"], newest["branch"], newest["factory"])
     return sv.customer_envelope(reports, sv.report_json(reports), customers)
 
 
