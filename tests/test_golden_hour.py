@@ -166,3 +166,22 @@ def test_rewriting_an_hour_replaces_it(spark, scratch):
     keys = stored.groupBy("level", "hour_start", "customer_id", "branch_factory", "device_no").count()
     assert keys.where("count > 1").count() == 0
     assert stored.where(F.unix_seconds("hour_start") == F.lit(g.T0 + 3600)).count() > 0
+
+
+def test_row_order_and_file_split_change_nothing(spark, scratch):
+    folder = g.write_tables(spark, f"{scratch}/a")
+    expected = _reports(spark, folder)
+    # The same raw rows, reversed and spread over several files.
+    shuffled = f"{scratch}/b"
+    for t in ("sensor_signals", "device_signal_links", "monitor_devices"):
+        spark.read.parquet(f"{folder}/{t}.parquet").write.parquet(f"{shuffled}/{t}.parquet")
+    raw = spark.read.parquet(f"{folder}/exceed_cells.parquet")
+    raw.orderBy(F.col("row_key").desc()).repartition(5).write.parquet(f"{shuffled}/exceed_cells.parquet")
+    assert _reports(spark, shuffled) == expected
+
+
+def test_inlet_readings_change_nothing(spark, scratch):
+    # Made-up wild readings on the two inlet signals of D1.
+    readings = g.READINGS + [("103", 120, "123456"), ("107", 120, "-999"), ("103", 240, "1e6")]
+    folder = g.write_tables(spark, scratch, readings=readings)
+    assert _reports(spark, folder) == (g.EXPECTED_DEVICE, g.EXPECTED_BRANCH, g.EXPECTED_FACTORY)
