@@ -145,6 +145,7 @@ def hourly_emission_run(
     as_of: datetime | None = None,
     output: str | None = None,
     cfg: EmissionConfig = DEFAULT,
+    readings_path: str | None = None,
 ) -> DataFrame:
     """The hourly job: reports of the hour before ``as_of``, stored, then published.
 
@@ -153,6 +154,10 @@ def hourly_emission_run(
     into the three reports, written to the hour's snapshot partitions and only
     then published. By default ``as_of`` falls in the hour after the newest hour
     with usable readings. Returns the stored rows of the hour.
+
+    With ``readings_path`` the job reads the day-partitioned readings table
+    (written by the ingest or the stream, already validated) instead of the raw
+    export: the filter on the day partition prunes the scan to one day.
     """
     root = output or run_folder(spark, "hourly-run")
     full = EmissionPipeline(spark, base_dir, cfg)
@@ -163,14 +168,36 @@ def hourly_emission_run(
             return spark.createDataFrame([], REPORT_SCHEMA)
         as_of = latest + timedelta(hours=1)
     hour = run_hour(as_of)
-    p = EmissionPipeline(spark, base_dir, cfg, ts_range=(hour, hour + timedelta(hours=1)), catalog_sizes=full_sizes)
-    p.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    span = (hour, hour + timedelta(hours=1))
+    if readings_path is None:
+        p = EmissionPipeline(spark, base_dir, cfg, ts_range=span, catalog_sizes=full_sizes)
+        p.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    else:
+        rows = read_readings_hour(spark, readings_path, hour)
+        p = EmissionPipeline(spark, base_dir, cfg, ts_range=span, decoded=rows, catalog_sizes=full_sizes)
     stored = store_reports(spark, p.reports, f"{root}/snapshots")
     hour_rows = stored.where(F.col("hour_start") == F.lit(hour))
     publish_stored(spark, hour_rows, f"{root}/messages")
     return hour_rows
 
 
+def read_readings_hour(spark: SparkSession, path: str, hour: datetime) -> DataFrame:
+    """Rows of one hour from the day-partitioned readings table, in decoded form.
+
+    The day literal is a partition filter, so only that day's files are listed
+    and read; the time filter then keeps the hour.
+    """
+    day = hour.astimezone(timezone.utc).date()
+    schema = T.StructType(list(schemas.READINGS.fields) + [T.StructField("day", T.DateType())])
+    return (
+        spark.read.schema(schema)
+        .parquet(path)
+        .where(F.col("day") == F.lit(day))
+        .where((F.col("ts") >= F.lit(hour)) & (F.col("ts") < F.lit(hour + timedelta(hours=1))))
+        .select("signal_no", "ts", "val_text", "flag", "write_ts")
+    )
+
+
 def emission_backfill(spark: SparkSession, base_dir: str, output: str | None = None, cfg: EmissionConfig = DEFAULT) -> DataFrame:
     """Reports of every hour with readings, written to the snapshot tables and read back.
 

@@ -93,7 +93,8 @@ def upsert_readings(spark: SparkSession, decoded: DataFrame, path: str) -> None:
     read, merged with the newest-wins rule and rewritten; other days are not
     touched. The merged days are checkpointed before the overwrite so the write
     never reads the files it replaces. ``n_versions`` accumulates the number of
-    stored versions of each signal-second.
+    stored versions of each signal-second; merging the same rows twice (a
+    replayed stream batch) leaves the readings unchanged but counts them again.
     """
     from stackwatch.session import work_root
 

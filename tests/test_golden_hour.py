@@ -185,3 +185,20 @@ def test_inlet_readings_change_nothing(spark, scratch):
     readings = g.READINGS + [("103", 120, "123456"), ("107", 120, "-999"), ("103", 240, "1e6")]
     folder = g.write_tables(spark, scratch, readings=readings)
     assert _reports(spark, folder) == (g.EXPECTED_DEVICE, g.EXPECTED_BRANCH, g.EXPECTED_FACTORY)
+
+
+def test_hourly_run_from_readings_table_reads_one_day(spark, scratch):
+    from stackwatch.plans import reading_jobs as rj
+
+    folder = g.write_tables(spark, f"{scratch}/in")
+    readings = f"{scratch}/readings"
+    rj.raw_reading_ingest(spark, folder, output=readings)
+    rows = pj.hourly_emission_run(
+        spark, folder, as_of=g.hour(1), output=f"{scratch}/out", readings_path=f"{readings}/readings"
+    ).collect()
+    factory = g.rounded(
+        (r["customer_id"], r["so2_emission"], r["nox_emission"], r["tdc_emission"]) for r in rows if r["level"] == "factory"
+    )
+    assert factory == g.EXPECTED_FACTORY
+    plan = pj.read_readings_hour(spark, f"{readings}/readings", g.hour(0))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
