@@ -104,12 +104,12 @@ def run_hour(as_of: datetime) -> datetime:
     return top - timedelta(hours=1)
 
 
-def store_reports(spark: SparkSession, reports: DataFrame, root: str) -> DataFrame:
+def store_reports(spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None) -> DataFrame:
     """Write the three levels to their snapshot tables and return what was stored.
 
     The combined report frame is persisted for the three writes, so the readings
     are read and shuffled once. Each table is overwritten only in the hours
-    present in ``reports``.
+    present in ``reports``. ``hours`` limits the read-back to those hour labels.
     """
     reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -118,14 +118,14 @@ def store_reports(spark: SparkSession, reports: DataFrame, root: str) -> DataFra
             sinks.write_snapshot(frame, f"{root}/{level}")
     finally:
         reports.unpersist()
-    return read_stored_reports(spark, root)
+    return read_stored_reports(spark, root, hours)
 
 
-def read_stored_reports(spark: SparkSession, root: str) -> DataFrame:
+def read_stored_reports(spark: SparkSession, root: str, hours: list[str] | None = None) -> DataFrame:
     """The three snapshot tables under ``root`` as one combined report table."""
     frames = {}
     for level, cols in _LEVEL_SCHEMAS.items():
-        df = sinks.read_snapshot(spark, f"{root}/{level}", _schema_of(cols))
+        df = sinks.read_snapshot(spark, f"{root}/{level}", _schema_of(cols), hours)
         if df is None:
             df = spark.createDataFrame([], _schema_of(cols))
         frames[level] = df

@@ -58,12 +58,18 @@ def write_snapshot(report: DataFrame, path: str) -> None:
     )
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Read a snapshot table back with its schema; None when nothing was ever written."""
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, hours: list[str] | None = None) -> DataFrame | None:
+    """Read a snapshot table back with its schema; None when nothing was ever written.
+
+    ``hours`` (labels 'YYYY-MM-DDTHH') restricts the read to those partitions.
+    """
     if not _exists(spark, path):
         return None
     full = T.StructType(list(schema.fields) + [T.StructField(HOUR_PARTITION, T.StringType())])
-    return spark.read.schema(full).parquet(path).drop(HOUR_PARTITION)
+    df = spark.read.schema(full).parquet(path)
+    if hours is not None:
+        df = df.where(F.col(HOUR_PARTITION).isin(hours))
+    return df.drop(HOUR_PARTITION)
 
 
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:

@@ -172,7 +172,7 @@ class HourlyStream:
             .where(F.col("day").isin([F.lit(d).cast("date") for d in days]) & F.col("hour").isin(labels))
             .select(*DECODED_COLUMNS)
         )
-        p = EmissionPipeline(spark, self.catalog_dir, cfg, decoded=rows)
+        p = EmissionPipeline(spark, self.catalog_dir, cfg, decoded=rows, catalog_sizes=self.catalog.catalog_sizes)
         closer = F.lit(int(batch_id)).cast("long").alias("close_batch")
         means = p.means.persist()
         try:
@@ -180,8 +180,7 @@ class HourlyStream:
             _overwrite_partitions(exceedances(means, dict(cfg.limits)).select("*", closer), lay.alerts, "close_batch")
         finally:
             means.unpersist()
-        stored = store_reports(spark, p.reports, lay.snapshots)
-        closing = stored.where(hour_label("hour_start").isin(labels))
+        closing = store_reports(spark, p.reports, lay.snapshots, hours=labels)
         # Messages of the hours just closed, built from the stored snapshots.
         messages = sv.report_messages(sv.report_json(closing)).select("*", closer)
         _overwrite_partitions(messages, lay.messages, "close_batch")
