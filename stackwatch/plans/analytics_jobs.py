@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stackwatch.config import DEFAULT, FLOW_METRIC, POLLUTANTS, EmissionConfig
-from stackwatch.functions import utc_date, utc_month
+from stackwatch.functions import add_seconds, hour_start, utc_date, utc_month
 from stackwatch.operators import catalog as cat
 from stackwatch.operators import emissions as em
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
@@ -472,3 +472,44 @@ FROM (
         FROM tagged WHERE device_no IS NOT NULL))
 GROUP BY device_no, session_no""",
 )
+
+
+def late_rerun_changes(spark: SparkSession, base_dir: str, cfg: EmissionConfig = DEFAULT) -> DataFrame:
+    """Report rows that a rerun of the late hours changes, before and after.
+
+    An hour's first run only saw rows stored before its end plus the lateness
+    allowance; the rerun sees every stored row. Both are computed for the hours
+    that received usable rows later than that (and only for them), and the
+    report rows are compared on their full key, NULL keys included. ``change``
+    is 'added', 'removed' or 'changed'.
+    """
+    from stackwatch.plans.reading_jobs import hours_to_recompute
+
+    full = EmissionPipeline(spark, base_dir, cfg)
+    late_hours = hours_to_recompute(spark, base_dir, cfg.lateness_seconds).select("hour_start")
+    # Late hours are bounded by the time span, never by the readings: broadcast.
+    hours_b = F.broadcast(late_hours.select(F.unix_seconds("hour_start").alias("h")))
+    rows = full.decoded.withColumn("h", F.unix_seconds(hour_start("ts"))).join(hours_b, "h", "left_semi").drop("h")
+    on_time = rows.where(F.col("write_ts") < add_seconds(hour_start("ts"), 3600 + cfg.lateness_seconds))
+    before = EmissionPipeline(spark, base_dir, cfg, decoded=on_time, catalog_sizes=full.catalog_sizes).reports
+    after = EmissionPipeline(spark, base_dir, cfg, decoded=rows, catalog_sizes=full.catalog_sizes).reports
+    keys = ["level", "hour_start", "customer_id", "branch_factory", "device_no"]
+    b = before.select(*keys, *[F.col(c).alias(f"{c[:3]}_before") for c in EMISSION_COLUMNS], F.lit(True).alias("in_before"))
+    a = after.select(*[F.col(k).alias(f"a_{k}") for k in keys], *[F.col(c).alias(f"{c[:3]}_after") for c in EMISSION_COLUMNS], F.lit(True).alias("in_after"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"a_{k}"))
+        cond = c if cond is None else cond & c
+    joined = b.join(a, cond, "full_outer")
+    differs = None
+    for p in ("so2", "nox", "tdc"):
+        d = ~F.col(f"{p}_before").eqNullSafe(F.col(f"{p}_after"))
+        differs = d if differs is None else differs | d
+    change = (
+        F.when(F.col("in_before").isNull(), "added").when(F.col("in_after").isNull(), "removed").otherwise("changed")
+    )
+    return joined.where(F.col("in_before").isNull() | F.col("in_after").isNull() | differs).select(
+        *[F.coalesce(F.col(k), F.col(f"a_{k}")).alias(k) for k in keys],
+        "so2_before", "so2_after", "nox_before", "nox_after", "tdc_before", "tdc_after",
+        change.alias("change"),
+    )

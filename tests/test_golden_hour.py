@@ -202,3 +202,18 @@ def test_hourly_run_from_readings_table_reads_one_day(spark, scratch):
     assert factory == g.EXPECTED_FACTORY
     plan = pj.read_readings_hour(spark, f"{readings}/readings", g.hour(0))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_late_rerun_changes_only_the_late_hour(spark, scratch):
+    from stackwatch.plans.analytics_jobs import late_rerun_changes
+
+    # Made-up late correction: signal 201 of D2 rewritten 1.5 h after the hour with a new value.
+    extra = [g.raw_row("201", 0, "2.5", stored_after=5400)]
+    folder = g.write_tables(spark, scratch, extra_raw=extra)
+    rows = late_rerun_changes(spark, folder).collect()
+    assert {r["hour_start"].timestamp() for r in rows} == {float(g.T0)}
+    changed = {(r["level"], r["device_no"], r["branch_factory"], r["customer_id"]): r for r in rows}
+    d2 = changed[("device", "D2", None, 1)]
+    assert (d2["so2_before"], d2["so2_after"], d2["change"]) == (0.1235, 0.25, "changed")
+    assert ("branch", None, "Sinter", 1) in changed and ("factory", None, None, 1) in changed
+    assert len(rows) == 3
