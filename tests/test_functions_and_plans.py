@@ -118,3 +118,21 @@ def test_hourly_run_pushes_time_filter_before_shuffle(spark):
     text = p.usable_readings._jdf.queryExecution().optimizedPlan().toString()
     # The time restriction sits below the aggregate that keeps the newest version.
     assert text.index("Aggregate") < text.index("timestamp_seconds")
+
+
+def test_late_rerun_changes_equal_a_full_history_diff(spark):
+    from stackwatch.functions import add_seconds, hour_start
+    from stackwatch.plans.analytics_jobs import late_rerun_changes
+
+    base = data_dir("odd")
+    got = late_rerun_changes(spark, base)
+    full = EmissionPipeline(spark, base)
+    on_time = full.decoded.where(F.col("write_ts") < add_seconds(hour_start("ts"), 3600 + 300))
+    before = EmissionPipeline(spark, base, decoded=on_time).reports.collect()
+    after = full.reports.collect()
+    keys = ["level", "hour_start", "customer_id", "branch_factory", "device_no"]
+    vals = ["so2_emission", "nox_emission", "tdc_emission"]
+    b = {tuple(r[k] for k in keys): tuple(r[v] for v in vals) for r in before}
+    a = {tuple(r[k] for k in keys): tuple(r[v] for v in vals) for r in after}
+    expected = {k for k in set(a) | set(b) if a.get(k, "absent") != b.get(k, "absent")}
+    assert {tuple(r[k] for k in keys) for r in got.collect()} == expected
