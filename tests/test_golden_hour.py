@@ -217,3 +217,33 @@ def test_late_rerun_changes_only_the_late_hour(spark, scratch):
     assert (d2["so2_before"], d2["so2_after"], d2["change"]) == (0.1235, 0.25, "changed")
     assert ("branch", None, "Sinter", 1) in changed and ("factory", None, None, 1) in changed
     assert len(rows) == 3
+
+
+def test_as_of_late_in_the_hour_reports_the_same_hour(spark, scratch):
+    folder = g.write_tables(spark, f"{scratch}/in")
+    early = pj.hourly_emission_run(spark, folder, as_of=g.hour(1), output=f"{scratch}/a").collect()
+    late = pj.hourly_emission_run(spark, folder, as_of=g.hour(1) + timedelta(seconds=3599), output=f"{scratch}/b").collect()
+    assert sorted(map(tuple, early), key=repr) == sorted(map(tuple, late), key=repr)
+
+
+def test_no_snapshot_yet_reads_as_no_rows(spark, scratch):
+    stored = pj.read_stored_reports(spark, f"{scratch}/never-written")
+    assert stored.count() == 0
+
+
+def test_json_writes_missing_values_as_null(spark, scratch):
+    folder = g.write_tables(spark, scratch)
+    jsons = pj.report_json(spark, folder).where(F.unix_seconds("hour_start") == F.lit(g.T0))
+    device_1 = jsons.where("level = 'device' AND customer_id = 1").collect()[0]["json"]
+    assert '{"device_no":"D2","so2_emission":0.1235,"nox_emission":null,"tdc_emission":null,"customer_id":1}' in device_1
+    assert "NaN" not in device_1 and " " not in device_1.replace("Stack ", "")
+
+
+def test_unknown_customer_gets_an_empty_success(spark, scratch):
+    from stackwatch.operators import serving as sv
+
+    folder = g.write_tables(spark, scratch)
+    reports = EmissionPipeline(spark, folder).reports
+    customers = spark.createDataFrame([(99,)], "customer_id bigint")
+    bodies = {r["level"]: r["body"] for r in sv.customer_envelope(reports, sv.report_json(reports), customers).collect()}
+    assert bodies == {lv: '{"code":0,"msg":"成功","data":[]}' for lv in ("device", "branch", "factory")}
