@@ -11,7 +11,8 @@ Each micro-batch, in ``foreachBatch``:
 1. decodes the rows and writes malformed ones to the quarantine table;
 2. upserts the readings table by (signal, second), newest version winning;
 3. appends counted rows of usable signals to a pending table partitioned by
-   (batch, UTC day), and rows stored too late to the late table;
+   (batch, UTC day), notes the hours they belong to, and writes rows stored
+   too late to the late table;
 4. advances the store clock (the largest ``write_ts`` seen) and closes every
    pending hour whose allowance has passed: its means, alerts and three
    reports are computed with the batch operators, the report snapshots are
@@ -71,6 +72,7 @@ TABLE_SCHEMAS = {
     "pending": "signal_no string, ts timestamp, val_text string, flag string, write_ts timestamp, hour string, batch_id bigint, day date",
     "clock": "clock timestamp, batch_id bigint",
     "closed": "hour string, batch_id bigint",
+    "seen": "hour string, batch_id bigint",
     "means": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, n_readings bigint, n_values bigint, close_batch bigint",
     "alerts": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, limit_value double, ratio double, close_batch bigint",
     "messages": "key string, hour_start timestamp, customer_id bigint, n_rows bigint, value string, topic string, close_batch bigint",
@@ -136,16 +138,23 @@ class HourlyStream:
         counted = usable.where(F.col("write_ts") < close_at).select(
             *DECODED_COLUMNS, hour_label("hour_start").alias("hour"), tag, utc_date("ts").alias("day")
         )
-        _overwrite_partitions(counted, lay.pending, "batch_id", "day")
+        counted = counted.persist()
+        try:
+            _overwrite_partitions(counted, lay.pending, "batch_id", "day")
+            # The hours this batch added rows to: a few rows per batch, so finding
+            # open hours never scans the pending rows themselves.
+            _overwrite_partitions(counted.select("hour", "batch_id").distinct(), lay.seen, "batch_id")
+        finally:
+            counted.unpersist()
 
     # --- closing hours -----------------------------------------------------------------------------
     def _open_hours(self, final: bool) -> list[str]:
         """Pending hours not yet closed whose allowance has passed on the store clock."""
         spark, lay = self.spark, self.layout
-        pending = _read(spark, lay.pending)
-        if pending is None:
+        seen = _read(spark, lay.seen)
+        if seen is None:
             return []
-        hours = pending.select("hour").distinct().withColumn("hour_start", hour_of_label(F.col("hour")))
+        hours = seen.select("hour").distinct().withColumn("hour_start", hour_of_label(F.col("hour")))
         closed = _read(spark, lay.closed)
         if closed is not None:
             hours = hours.join(closed.select("hour").distinct(), "hour", "left_anti")
