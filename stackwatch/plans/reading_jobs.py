@@ -7,6 +7,7 @@ Decoding, validation, the clean readings table and reading-level audits
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from stackwatch.operators import catalog as cat
 from stackwatch.operators import readings as rd
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
 from stackwatch.session import run_folder
-from stackwatch.sources.sinks import writer_tasks
+from stackwatch.sources.sinks import upsert_readings, writer_tasks
 
 
 def decode_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,8 +88,6 @@ def previous_hour_range(
     with usable readings. The hour is found in ``tz`` (whole-hour zones give the
     same hour everywhere; others shift it).
     """
-    from zoneinfo import ZoneInfo
-
     p = EmissionPipeline(spark, base_dir)
     if as_of is None:
         latest = p.latest_hour()
@@ -162,8 +161,6 @@ def reading_corrections_merge(spark: SparkSession, base_dir: str, cut: datetime
     all decoded rows of each signal-second. By default ``cut`` is the midpoint
     of the stored times.
     """
-    from stackwatch.sources.sinks import upsert_readings
-
     p = EmissionPipeline(spark, base_dir)
     d = p.decoded
     if cut is None:
