@@ -17,7 +17,7 @@ from stackwatch.functions import add_seconds, hour_start, seconds_between, utc_d
 from stackwatch.operators import catalog as cat
 from stackwatch.operators import readings as rd
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
-from stackwatch.session import run_folder
+from stackwatch.session import run_folder, work_root
 from stackwatch.sources.sinks import upsert_readings, writer_tasks
 
 
@@ -331,14 +331,29 @@ def heavy_hitter_signals(spark: SparkSession, base_dir: str, min_share: float =
 
 
 def approx_signals_per_hour(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC hour: exact readings, approximate distinct signals and devices (HyperLogLog++)."""
+    """Per UTC hour: exact readings, approximate distinct signals and devices (HyperLogLog++).
+
+    Counting needs only which signal-seconds exist, not their newest version,
+    so one distinct over (signal, second) (a hash aggregate) feeds a small
+    per-(signal, hour) table, checkpointed once; the reading counts and the
+    distinct-signal sketch come from it, and the device sketch from the same
+    table tagged with the usable catalog.
+    """
     p = EmissionPipeline(spark, base_dir)
-    per_reading = p.readings.select("signal_no", hour_start("ts").alias("hour_start"))
-    counts = per_reading.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.approx_count_distinct("signal_no", rsd).alias("n_signals")
+    work_root(spark)
+    per_signal = (
+        p.decoded.select("signal_no", "ts")
+        .distinct()
+        .groupBy("signal_no", hour_start("ts").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    counts = per_signal.groupBy("hour_start").agg(
+        F.sum("n").cast("long").alias("n_readings"), F.approx_count_distinct("signal_no", rsd).alias("n_signals")
     )
     devices = (
-        p.tagged.where(F.col("device_no").isNotNull())
+        per_signal.join(p.usable.select("signal_no", "device_no"), "signal_no")
+        .where(F.col("device_no").isNotNull())
         .groupBy("hour_start")
         .agg(F.approx_count_distinct("device_no", rsd).alias("n_devices"))
     )

@@ -82,8 +82,19 @@ def test_approx_distinct_per_hour_within_five_percent(spark):
     exact = p.readings.groupBy(F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 3600))").alias("h")).agg(
         F.countDistinct("signal_no").alias("n")
     )
-    for r in exact.collect():
-        assert abs(got[r["h"]]["n_signals"] - r["n"]) <= 0.05 * r["n"]
+    exact = exact.join(p.readings.groupBy(F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 3600))").alias("h")).count(), "h")
+    devices = {
+        r["hour_start"]: r["n"]
+        for r in p.tagged.where("device_no IS NOT NULL").groupBy("hour_start").agg(F.countDistinct("device_no").alias("n")).collect()
+    }
+    rows = exact.collect()
+    assert len(rows) == len(got)
+    for r in rows:
+        g_row = got[r["h"]]
+        assert abs(g_row["n_signals"] - r["n"]) <= 0.05 * r["n"]
+        assert g_row["n_readings"] == r["count"]
+        d = devices.get(r["h"], 0)
+        assert abs(g_row["n_devices"] - d) <= 0.05 * d
 
 
 def test_quantiles_rank_within_tolerance(spark):
