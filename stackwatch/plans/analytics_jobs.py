@@ -116,10 +116,12 @@ def top_emitting_devices(spark: SparkSession, base_dir: str, k: int = 3) -> Data
 def branch_share_of_factory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each branch's share of its customer's daily emission per pollutant."""
     p = EmissionPipeline(spark, base_dir)
-    bt = em.branch_totals(p.enriched).groupBy(utc_date("hour_start").alias("day"), "customer_id", "branch_factory", "metric").agg(
+    emissions = p.shared_emissions
+    enriched = em.enrich_device(emissions, p.dimension_b)
+    bt = em.branch_totals(enriched).groupBy(utc_date("hour_start").alias("day"), "customer_id", "branch_factory", "metric").agg(
         F.sum("total").alias("branch_total")
     )
-    ft = em.factory_totals(p.emissions).groupBy(utc_date("hour_start").alias("day"), "customer_id", "metric").agg(
+    ft = em.factory_totals(emissions).groupBy(utc_date("hour_start").alias("day"), "customer_id", "metric").agg(
         F.sum("total").alias("factory_total")
     )
     return bt.join(ft, ["day", "customer_id", "metric"], "left").select(
@@ -137,10 +139,12 @@ def factory_branch_reconciliation(spark: SparkSession, base_dir: str) -> DataFra
     """Check that each factory total equals its branch totals plus its devices without branch."""
     p = EmissionPipeline(spark, base_dir)
     keys = ["hour_start", "customer_id", "metric"]
-    ft = em.factory_totals(p.emissions)
-    branch = em.branch_totals(p.enriched).groupBy(*keys).agg(F.sum("total").alias("branch_total"))
+    emissions = p.shared_emissions
+    enriched = em.enrich_device(emissions, p.dimension_b)
+    ft = em.factory_totals(emissions)
+    branch = em.branch_totals(enriched).groupBy(*keys).agg(F.sum("total").alias("branch_total"))
     unbranched = (
-        p.enriched.where(F.col("branch_factory").isNull()).groupBy(*keys).agg(F.sum("emission").alias("unbranched_total"))
+        enriched.where(F.col("branch_factory").isNull()).groupBy(*keys).agg(F.sum("emission").alias("unbranched_total"))
     )
     out = ft.join(branch, keys, "left").join(unbranched, keys, "left")
     bt = F.coalesce("branch_total", F.lit(0.0))
@@ -163,13 +167,13 @@ def customer_hour_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.countDistinct("device_no").alias("n_expected"))
     )
-    reporting = (
-        p.means.where(cat.is_pollutant() & F.col("device_no").isNotNull())
-        .groupBy("hour_start", "customer_id")
-        .agg(F.countDistinct("device_no").alias("n_reporting"))
+    # Every pollutant mean row gives an emission row, so the factory report's
+    # (hour, customer) rows are those of the pollutant means: one pass serves both.
+    pollutant_means = p.means.where(cat.is_pollutant())
+    reporting = pollutant_means.groupBy("hour_start", "customer_id").agg(
+        F.countDistinct("device_no").alias("n_reporting")
     )
-    rows = p.factory_report.select("hour_start", "customer_id")
-    out = rows.join(expected, "customer_id", "left").join(reporting, ["hour_start", "customer_id"], "left")
+    out = reporting.join(expected, "customer_id", "left")
     n_exp = F.coalesce("n_expected", F.lit(0)).cast("long")
     n_rep = F.coalesce("n_reporting", F.lit(0)).cast("long")
     return out.select(
@@ -254,17 +258,20 @@ def missing_flow_device_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmapped_signal_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings of usable pollutant signals with no device, booked under a placeholder device."""
-    p = EmissionPipeline(spark, base_dir)
-    keys = ["hour_start", "customer_id", "metric"]
-    means = p.means.where(F.col("device_no").isNull() & cat.is_pollutant())
-    signals = (
-        p.tagged.where(F.col("in_window") & F.col("device_no").isNull())
-        .groupBy(*keys)
-        .agg(F.countDistinct("signal_no").alias("n_signals"))
+    """Readings of usable pollutant signals with no device, booked under a placeholder device.
+
+    The placeholder device's hourly mean rows are exactly these groups of
+    tagged readings, so one aggregation gives the mean, the counts and the
+    distinct signals.
+    """
+    t = EmissionPipeline(spark, base_dir).tagged.where(
+        F.col("in_window") & F.col("device_no").isNull() & cat.is_pollutant()
     )
-    return means.join(signals, keys, "left").select(
-        *keys, F.coalesce("n_signals", F.lit(0)).cast("long").alias("n_signals"), "n_readings", "n_values", "mean_value"
+    return t.groupBy("hour_start", "customer_id", "metric").agg(
+        F.countDistinct("signal_no").alias("n_signals"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count("value").alias("n_values"),
+        F.avg("value").alias("mean_value"),
     )
 
 

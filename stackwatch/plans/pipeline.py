@@ -199,7 +199,13 @@ class EmissionPipeline:
         reliable storage, so a lost executor does not recompute the readings.
         """
         work_root(self.spark)
-        return self.emissions.checkpoint(eager=True)
+        return em.emission_mass(em.attach_flow(self.shared_means), self.cfg).checkpoint(eager=True)
+
+    @cached_property
+    def shared_means(self) -> DataFrame:
+        """Hourly means written once to the checkpoint folder, for plans that branch after them."""
+        work_root(self.spark)
+        return self.means.checkpoint(eager=True)
 
     @cached_property
     def reports(self) -> DataFrame:
