@@ -16,6 +16,7 @@ from stackwatch.operators import catalog as cat
 from stackwatch.operators import emissions as em
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
 from stackwatch.plans.reading_jobs import hours_to_recompute
+from stackwatch.session import work_root
 
 EMISSION_COLUMNS = ["so2_emission", "nox_emission", "tdc_emission"]
 
@@ -309,48 +310,49 @@ def approx_reading_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
 def device_online_sessions(spark: SparkSession, base_dir: str, pause_seconds: int = 1800) -> DataFrame:
     """Periods in which a device kept reporting, split where readings pause for longer than ``pause_seconds``.
 
-    Sessions depend only on the distinct seconds a device reported, at most
-    86,400 per device and day, so the ordered scan runs per (device, day) and
-    never holds a device's whole history in one task. Days are stitched with a
-    small per-day summary: each day's first second looks back to the previous
-    reporting day's last second, and seconds before a day's first session
-    start inherit the last start of an earlier day.
+    The base is one row per (device, second, signal), checkpointed once so the
+    readings are read a single time. The ordered scan runs per (device, UTC
+    day), at most 86,400 seconds times the device's signals, so no task holds
+    a device's whole history. Days are stitched with small per-day summaries:
+    a day's first second looks back to the previous reporting day's last
+    second, and seconds before a day's first session start inherit the last
+    start of an earlier day.
     """
+    work_root(spark)
     t = EmissionPipeline(spark, base_dir).tagged.where(F.col("device_no").isNotNull())
-    secs = t.groupBy("device_no", "ts").agg(F.count(F.lit(1)).alias("n")).withColumn("day", utc_date("ts"))
-    in_day = Window.partitionBy("device_no", "day").orderBy("ts")
-    secs = secs.withColumn("prev_ts", F.lag("ts").over(in_day))
+    base = (
+        t.groupBy("device_no", "ts", "signal_no")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("day", utc_date("ts"))
+        .checkpoint(eager=True)
+    )
+    # Ties on a second come after its first row and see a gap of zero.
+    in_day = Window.partitionBy("device_no", "day").orderBy("ts", "signal_no")
     by_day = Window.partitionBy("device_no").orderBy("day")
-    days = secs.groupBy("device_no", "day").agg(F.min("ts").alias("day_first"), F.max("ts").alias("day_last"))
+    days = base.groupBy("device_no", "day").agg(F.min("ts").alias("day_first"), F.max("ts").alias("day_last"))
     days = days.withColumn("prev_day_last", F.lag("day_last").over(by_day))
-    secs = secs.join(days.select("device_no", "day", "day_first", "prev_day_last"), ["device_no", "day"])
-    prev = F.when(F.col("ts") == F.col("day_first"), F.col("prev_day_last")).otherwise(F.col("prev_ts"))
+    rows = base.withColumn("prev_ts", F.lag("ts").over(in_day)).join(
+        days.select("device_no", "day", "prev_day_last"), ["device_no", "day"]
+    )
+    prev = F.coalesce(F.col("prev_ts"), F.col("prev_day_last"))
     gap = F.unix_seconds("ts") - F.unix_seconds(prev)
-    secs = secs.withColumn("is_start", prev.isNull() | (gap > pause_seconds))
-    start_in_day = F.last(F.when(F.col("is_start"), F.col("ts")), ignorenulls=True).over(
-        in_day.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("is_start", prev.isNull() | (gap > pause_seconds))
+    rows = rows.withColumn(
+        "start_in_day",
+        F.last(F.when(F.col("is_start"), F.col("ts")), ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    secs = secs.withColumn("start_in_day", start_in_day)
-    # The last session start of each day, carried to later days.
-    day_starts = secs.groupBy("device_no", "day").agg(F.max(F.when(F.col("is_start"), F.col("ts"))).alias("day_last_start"))
+    day_starts = rows.groupBy("device_no", "day").agg(F.max(F.when(F.col("is_start"), F.col("ts"))).alias("day_last_start"))
     carried = day_starts.withColumn(
         "carried_start",
         F.last("day_last_start", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
     ).select("device_no", "day", "carried_start")
-    secs = secs.join(carried, ["device_no", "day"]).withColumn(
+    sessions = rows.join(carried, ["device_no", "day"]).withColumn(
         "session_start", F.coalesce("start_in_day", "carried_start")
     )
-    sessions = secs.groupBy("device_no", "session_start").agg(
-        F.max("ts").alias("session_end"), F.sum("n").cast("long").alias("n_readings")
-    )
-    signals = (
-        t.select("device_no", "ts", "signal_no")
-        .join(secs.select("device_no", "ts", "session_start"), ["device_no", "ts"])
-        .groupBy("device_no", "session_start")
-        .agg(F.countDistinct("signal_no").alias("n_signals"))
-    )
-    return sessions.join(signals, ["device_no", "session_start"]).select(
-        "device_no", "session_start", "session_end", "n_readings", "n_signals"
+    return sessions.groupBy("device_no", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.sum("n").cast("long").alias("n_readings"),
+        F.countDistinct("signal_no").alias("n_signals"),
     )
 
 
