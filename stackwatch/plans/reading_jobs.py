@@ -258,7 +258,16 @@ def signal_reporting_gaps(spark: SparkSession, base_dir: str, gap_seconds: int =
     reading; the first reading of a day looks back to the last reading of the
     signal's previous day with readings, taken from a small per-day summary.
     """
-    r = EmissionPipeline(spark, base_dir).readings.select("signal_no", "ts", utc_date("ts").alias("day"))
+    # Gaps depend only on which signal-seconds exist: a distinct (a hash
+    # aggregate), checkpointed once so the two branches below share it.
+    work_root(spark)
+    r = (
+        EmissionPipeline(spark, base_dir)
+        .decoded.select("signal_no", "ts")
+        .distinct()
+        .withColumn("day", utc_date("ts"))
+        .checkpoint(eager=True)
+    )
     in_day = Window.partitionBy("signal_no", "day").orderBy("ts")
     within = r.withColumn("prev_ts", F.lag("ts").over(in_day))
     days = r.groupBy("signal_no", "day").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
