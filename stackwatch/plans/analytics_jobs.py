@@ -497,7 +497,14 @@ def late_rerun_changes(spark: SparkSession, base_dir: str, cfg: EmissionConfig =
     late_hours = hours_to_recompute(spark, base_dir, cfg.lateness_seconds).select("hour_start")
     # Late hours are bounded by the time span, never by the readings: broadcast.
     hours_b = F.broadcast(late_hours.select(F.unix_seconds("hour_start").alias("h")))
-    rows = full.decoded.withColumn("h", F.unix_seconds(hour_start("ts"))).join(hours_b, "h", "left_semi").drop("h")
+    # Only the late hours' rows, written once: both the first-run and the rerun plan read them.
+    work_root(spark)
+    rows = (
+        full.decoded.withColumn("h", F.unix_seconds(hour_start("ts")))
+        .join(hours_b, "h", "left_semi")
+        .drop("h")
+        .checkpoint(eager=True)
+    )
     on_time = rows.where(F.col("write_ts") < add_seconds(hour_start("ts"), 3600 + cfg.lateness_seconds))
     before = EmissionPipeline(spark, base_dir, cfg, decoded=on_time, catalog_sizes=full.catalog_sizes).reports
     after = EmissionPipeline(spark, base_dir, cfg, decoded=rows, catalog_sizes=full.catalog_sizes).reports
