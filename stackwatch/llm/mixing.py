@@ -85,16 +85,17 @@ def mix_sources(
     document, shifted by one random offset of the source, and a document is used
     once for each whole number that its stretch of the sum passes. Documents
     stand in order of size, so what is taken is close to the target whatever the
-    sizes are. A source is cut into buckets, each summed by its own task, so one
-    source may hold most of the documents; the number of buckets grows with the
-    square root of the number of documents.
+    sizes are. All documents are dealt to buckets, each summed by one task, so
+    one source may hold most of the documents; the number of buckets grows with
+    the square root of the number of documents. Sizes rise in one bucket and fall
+    in the next, so there is no jump where a source's sum goes on.
 
     The same rows give the same mix again. A document of size 0 is used like any
     other, unless its whole source has size 0 and so nothing to give. Null is a source of
     its own and comes last. Repeated rows count as separate documents.
     """
     docs = docs.drop("mix_size", "mix_source_size", "mix_target", "mix_copies")
-    n_buckets = max(1, ceil(sqrt(docs.count()) / 32))
+    n_buckets = max(1, ceil(sqrt(docs.count()) / 8))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith("map")])
     rows = docs.withColumns({"_source": F.col(f"`{source}`"), "mix_size": size, "_hash": row_hash, "_bucket": F.pmod(row_hash, F.lit(n_buckets))})
 
@@ -114,11 +115,14 @@ def mix_sources(
     # Whole copies are the same for all; only the rest of the expectation is summed up.
     whole = F.floor("_expected")
     rest = F.col("_expected") - whole
-    place = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("mix_size", "_hash")) + F.col("_before")
+    rising = F.when(F.col("_bucket") % 2 == 0, F.col("mix_size")).otherwise(-F.col("mix_size"))
+    in_bucket = F.row_number().over(Window.partitionBy("_bucket", "_source").orderBy(rising, "_hash"))
     crossed = F.floor(F.col("_place") * rest + F.col("_offset")) - F.floor((F.col("_place") - 1) * rest + F.col("_offset"))
     return (
-        rows.join(plan, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
-        .withColumn("_place", place)
+        rows.repartition("_bucket")
+        .withColumn("_row", in_bucket)
+        .join(plan, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
+        .withColumn("_place", F.col("_row") + F.col("_before"))
         .withColumn("mix_copies", (whole + crossed).cast("int"))
         .select(*[F.col(f"`{c}`") for c in docs.columns], "mix_size", "mix_source_size", "mix_target", "mix_copies")
     )
