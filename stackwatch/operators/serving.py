@@ -36,14 +36,19 @@ def json_number(c) -> F.Column:
     """Shortest round-trip decimal text of a double, always with a fraction digit; ``null`` if NULL.
 
     Double-to-text conversion gives the shortest digits but switches to an
-    exponent outside [1e-3, 1e7); those go through an exact decimal instead,
-    whose trailing zeros are then removed.
+    exponent outside [1e-3, 1e7). There the point is moved within the text, so
+    no digit is lost at any size.
     """
     text = c.cast("string")
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    formatted = F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
-    return F.when(c.isNull(), F.lit("null")).otherwise(formatted)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, "0")
+    fraction = F.substring(digits, power + 2, F.lit(400))
+    large = F.concat(whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    moved = F.concat(sign, F.when(power < 0, small).otherwise(large))
+    return F.when(c.isNull(), F.lit("null")).when(text.contains("E"), moved).otherwise(text)
 
 
 def json_integer(c) -> F.Column:

@@ -18,7 +18,7 @@ from stackwatch.operators import catalog as cat
 from stackwatch.operators import readings as rd
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
 from stackwatch.session import run_folder, work_root
-from stackwatch.sources.sinks import upsert_readings, writer_tasks
+from stackwatch.sources.sinks import READINGS_TABLE, upsert_readings, writer_tasks
 
 
 def decode_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def decode_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 def reading_quarantine(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Raw rows whose key cannot be decoded, written to their own table and read back."""
     out = output or run_folder(spark, "quarantine")
-    EmissionPipeline(spark, base_dir).quarantine.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    rows = EmissionPipeline(spark, base_dir).quarantine
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def parse_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
         .partitionBy("day")
         .parquet(f"{out}/readings")
     )
-    return spark.read.parquet(f"{out}/readings").drop("day")
+    return spark.read.schema(READINGS_TABLE).parquet(f"{out}/readings").drop("day")
 
 
 def scan_signal_range(spark: SparkSession, base_dir: str, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
@@ -95,8 +96,8 @@ def previous_hour_range(
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=timezone.utc)
     local = as_of.astimezone(ZoneInfo(tz)).replace(minute=0, second=0, microsecond=0)
-    h = (local - timedelta(hours=1)).astimezone(timezone.utc)
-    start_s = int(h.timestamp())
+    # Clock changes don't shorten or lengthen the hour before, so it is counted back in UTC.
+    start_s = int(local.timestamp()) - 3600
     ids = cat.usable_catalog(p.catalog).select("signal_no").distinct()
     return ids.select(
         "signal_no",
@@ -171,7 +172,7 @@ def reading_corrections_merge(spark: SparkSession, base_dir: str, cut: datetime
     after = d.where(F.col("write_ts") >= F.lit(cut))
     upsert_readings(spark, before, out)
     upsert_readings(spark, after, out)
-    return spark.read.parquet(out).drop("day")
+    return spark.read.schema(READINGS_TABLE).parquet(out).drop("day")
 
 
 def hourly_signal_stats(spark: SparkSession, base_dir: str) -> DataFrame:

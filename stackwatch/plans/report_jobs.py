@@ -105,18 +105,26 @@ def run_hour(as_of: datetime) -> datetime:
     return top - timedelta(hours=1)
 
 
+def hour_labels(first: datetime, n: int) -> list[str]:
+    """Partition labels of ``n`` UTC hours from ``first`` on."""
+    return [(first.astimezone(timezone.utc) + timedelta(hours=k)).strftime("%Y-%m-%dT%H") for k in range(n)]
+
+
 def store_reports(spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None) -> DataFrame:
     """Write the three levels to their snapshot tables and return what was stored.
 
     The combined report frame is persisted for the three writes, so the readings
-    are read and shuffled once. Each table is overwritten only in the hours
-    present in ``reports``. ``hours`` limits the read-back to those hour labels.
+    are read and shuffled once. ``hours`` are the labels of the hours that
+    ``reports`` was computed for: they are replaced at every level, also where no
+    row is left, and only they are read back. Without it ``reports`` stands for
+    the whole history, and every hour stored before is replaced.
     """
     reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         device, branch, factory = em.split_reports(reports)
         for level, frame in (("device", device), ("branch", branch), ("factory", factory)):
-            sinks.write_snapshot(frame, f"{root}/{level}")
+            path = f"{root}/{level}"
+            sinks.write_snapshot(frame, path, sinks.stored_hours(spark, path) if hours is None else hours)
     finally:
         reports.unpersist()
     return read_stored_reports(spark, root, hours)
@@ -133,10 +141,14 @@ def read_stored_reports(spark: SparkSession, root: str, hours: list[str] | None
     return em.combine_reports(frames["device"], frames["branch"], frames["factory"])
 
 
-def publish_stored(spark: SparkSession, stored: DataFrame, messages_path: str, fmt: str = "parquet", options=None) -> DataFrame:
-    """Build the messages from stored report rows and send them to the sink."""
+def publish_stored(
+    spark: SparkSession, stored: DataFrame, messages_path: str, fmt: str = "parquet", options=None, hours: list[str] | None = None
+) -> DataFrame:
+    """Build the messages from stored report rows and send them to the sink; ``hours`` as in `store_reports`."""
     messages = sv.report_messages(sv.report_json(stored))
-    sinks.write_messages(messages, messages_path, fmt, options)
+    if hours is None and fmt == "parquet":
+        hours = sinks.stored_hours(spark, messages_path)
+    sinks.write_messages(messages, messages_path, fmt, options, hours)
     return messages
 
 
@@ -176,10 +188,10 @@ def hourly_emission_run(
     else:
         rows = read_readings_hour(spark, readings_path, hour)
         p = EmissionPipeline(spark, base_dir, cfg, ts_range=span, decoded=rows, catalog_sizes=full_sizes)
-    stored = store_reports(spark, p.reports, f"{root}/snapshots")
-    hour_rows = stored.where(F.col("hour_start") == F.lit(hour))
-    publish_stored(spark, hour_rows, f"{root}/messages")
-    return hour_rows
+    labels = hour_labels(hour, 1)
+    stored = store_reports(spark, p.reports, f"{root}/snapshots", labels)
+    publish_stored(spark, stored, f"{root}/messages", hours=labels)
+    return stored
 
 
 def read_readings_hour(spark: SparkSession, path: str, hour: datetime) -> DataFrame:
@@ -237,7 +249,7 @@ def snapshot_rewrite(spark: SparkSession, base_dir: str, output: str | None = No
     if latest is not None:
         first = latest - timedelta(hours=rerun_hours - 1)
         rerun = EmissionPipeline(spark, base_dir, ts_range=(first, latest + timedelta(hours=1)))
-        store_reports(spark, rerun.reports, root)
+        store_reports(spark, rerun.reports, root, hour_labels(first, rerun_hours))
     return read_stored_reports(spark, root)
 
 

@@ -17,6 +17,8 @@ from stackwatch.session import work_root
 
 HOUR_PARTITION = "hour"
 DAY_PARTITION = "day"
+#: Column that is true in the rows that only mark an hour as written.
+MARKER = "marker"
 
 
 def hour_label(ts) -> F.Column:
@@ -43,15 +45,21 @@ def writer_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_snapshot(report: DataFrame, path: str) -> None:
-    """Write report rows partitioned by UTC hour, replacing only the hours present.
+def write_snapshot(report: DataFrame, path: str, hours: list[str] | None = None) -> None:
+    """Write report rows partitioned by UTC hour, replacing whole hours.
 
-    Rows are hash-partitioned by hour first, so each hour is one file written
-    by one task.
+    The hours present in ``report`` are replaced, and so are the hours labelled
+    in ``hours``, whether or not they have rows. Each of the latter gets a
+    marker row, so an hour without rows also replaces what was stored before;
+    readers leave markers out. Rows are hash-partitioned by hour first, so each
+    hour is one file written by one task.
     """
+    rows = report.withColumns({HOUR_PARTITION: hour_label("hour_start"), MARKER: F.lit(False)})
+    if hours:
+        markers = report.sparkSession.createDataFrame([(h, True) for h in hours], f"{HOUR_PARTITION} string, {MARKER} boolean")
+        rows = rows.unionByName(markers, allowMissingColumns=True)
     (
-        report.withColumn(HOUR_PARTITION, hour_label("hour_start"))
-        .repartition(writer_tasks(report), HOUR_PARTITION)
+        rows.repartition(writer_tasks(report), HOUR_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_PARTITION)
@@ -59,6 +67,18 @@ def write_snapshot(report: DataFrame, path: str) -> None:
     )
 
 
+def among_hours(df: DataFrame, column: str, hours: list[str]) -> DataFrame:
+    """Rows whose hour label is one of many; the labels are broadcast, and they prune a scan partitioned by them."""
+    return df.join(F.broadcast(df.sparkSession.createDataFrame([(h,) for h in hours], f"{column} string")), column, "left_semi")
+
+
+def stored_hours(spark: SparkSession, path: str) -> list[str]:
+    """Labels of the hours that a snapshot table has, from its folders alone."""
+    if not _exists(spark, path):
+        return []
+    return [r[0] for r in spark.read.schema(f"{HOUR_PARTITION} string").parquet(path).distinct().collect()]
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, hours: list[str] | None = None) -> DataFrame | None:
     """Read a snapshot table back with its schema; None when nothing was ever written.
 
@@ -66,31 +86,55 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, hours: l
     """
     if not _exists(spark, path):
         return None
-    full = T.StructType(list(schema.fields) + [T.StructField(HOUR_PARTITION, T.StringType())])
-    df = spark.read.schema(full).parquet(path)
-    if hours is not None:
+    full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(HOUR_PARTITION, T.StringType())])
+    df = spark.read.schema(full).parquet(path).where(~F.coalesce(MARKER, F.lit(False)))
+    if hours is not None and len(hours) <= 24:
         df = df.where(F.col(HOUR_PARTITION).isin(hours))
-    return df.drop(HOUR_PARTITION)
+    elif hours is not None:
+        df = among_hours(df, HOUR_PARTITION, hours)
+    return df.drop(HOUR_PARTITION, MARKER)
+
 
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
 
-def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
+
+def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, hours: list[str] | None = None) -> None:
     """Write (topic, key, value, ...) messages to the caller's sink.
 
-    Files are partitioned by topic and hour and overwritten per partition, so a
-    republished hour replaces its messages. Any other format (for example
+    Files are partitioned by hour and replaced like a snapshot's, those of
+    ``hours`` too if they have no message any more (see `write_snapshot`); read
+    them with `read_snapshot` and ``MESSAGE_SCHEMA``. Any other format (for example
     ``kafka`` with its connector on the class path) gets the rows as they are;
     consumers deduplicate on (topic, key).
     """
     if fmt == "parquet":
-        (
-            messages.withColumn(HOUR_PARTITION, hour_label("hour_start"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic", HOUR_PARTITION)
-            .parquet(path)
-        )
+        write_snapshot(messages, path, hours)
     else:
-        messages.select("topic", "key", "value").write.format(fmt).options(**(options or {})).save(path)
+        messages.select("topic", "key", "value").write.format(fmt).options(**{"path": path, **(options or {})}).save()
+
+
+#: Columns of the day-partitioned readings table.
+READINGS_TABLE = T.StructType(
+    [
+        T.StructField("signal_no", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("val_text", T.StringType()),
+        T.StructField("flag", T.StringType()),
+        T.StructField("write_ts", T.TimestampType()),
+        T.StructField("n_versions", T.LongType()),
+        T.StructField(DAY_PARTITION, T.DateType()),
+    ]
+)
 
 
 def upsert_readings(spark: SparkSession, decoded: DataFrame, path: str) -> None:
@@ -107,22 +151,10 @@ def upsert_readings(spark: SparkSession, decoded: DataFrame, path: str) -> None:
     incoming = newest_versions(decoded).withColumn(DAY_PARTITION, utc_date("ts"))
     cols = ["signal_no", "ts", "val_text", "flag", "write_ts", "n_versions", DAY_PARTITION]
     if _exists(spark, path):
-        schema = T.StructType(
-            [
-                T.StructField("signal_no", T.StringType()),
-                T.StructField("ts", T.TimestampType()),
-                T.StructField("value", T.DoubleType()),
-                T.StructField("val_text", T.StringType()),
-                T.StructField("flag", T.StringType()),
-                T.StructField("write_ts", T.TimestampType()),
-                T.StructField("n_versions", T.LongType()),
-                T.StructField(DAY_PARTITION, T.DateType()),
-            ]
-        )
         # The distinct days of one batch are bounded by its calendar span, so they
         # are broadcast; the join on the partition column then prunes the scan.
         days = incoming.select(DAY_PARTITION).distinct()
-        current = spark.read.schema(schema).parquet(path).join(F.broadcast(days), DAY_PARTITION, "left_semi")
+        current = spark.read.schema(READINGS_TABLE).parquet(path).join(F.broadcast(days), DAY_PARTITION, "left_semi")
         both = current.select(*cols).unionByName(incoming.select(*cols))
         newest = F.max(F.struct("write_ts", "val_text", "flag")).alias("v")
         merged = both.groupBy("signal_no", "ts", DAY_PARTITION).agg(newest, F.sum("n_versions").alias("n_versions")).select(

@@ -1,37 +1,43 @@
 """The hourly job as one Structured Streaming query.
 
-Raw reading rows arrive in store-time (``write_ts``) order, from files or a
-message bus. A reading counts for its hour H only if it was stored before
-H + 1 h + lateness; at that moment the hour closes. Because the closing rule
-is on the store clock, not on reading time, a reading key with a corrupt,
-far-future time cannot close hours early or make later rows look late.
+Raw reading rows arrive roughly in store-time (``write_ts``) order, from files
+or a message bus. A reading counts for its hour H only if it was stored before
+H + 1 h + lateness; once a row stored at or after that moment arrives, the hour
+closes. Because the closing rule is on the store clock, not on reading time, a
+reading key with a corrupt, far-future time cannot close hours early or make
+later rows look late.
 
 Each micro-batch, in ``foreachBatch``:
 
-1. decodes the rows and writes malformed ones to the quarantine table;
-2. upserts the readings table by (signal, second), newest version winning;
-3. appends counted rows of usable signals to a pending table partitioned by
-   (batch, UTC day), notes the hours they belong to, and writes rows stored
-   too late to the late table;
-4. advances the store clock (the largest ``write_ts`` seen) and closes every
-   pending hour whose allowance has passed: its means, alerts and three
-   reports are computed with the batch operators, the report snapshots are
-   written, and only then its messages.
-
-Every write replaces whole partitions named by the batch id (or, for the
-report snapshots, by the hour), so a batch replayed after a failure rewrites
-the same rows: with the checkpointed source progress the outputs are
-exactly-once. An hour is closed by exactly one batch, so the tables written at
-closing (means, alerts, messages) are partitioned by the closing batch. :func:`close_open_hours` closes
-what is still open once the input is known to be complete (end of a replay).
+1. decodes the rows, writes malformed ones to the quarantine table and appends
+   all others to the versions table, partitioned by (UTC day, batch);
+2. writes rows of usable signals that were stored too late to the late table;
+3. takes over the open hours and the store clock of the batch before, adds the
+   hours that it has counted rows for, and closes every hour whose allowance has
+   passed: its means, alerts and three reports are computed with the batch
+   operators, the report snapshots are written, and only then its messages.
+
+Rows that counted but arrive after their hour has closed, as happens when files
+come out of order, open the hour again: it is computed anew from all its counted
+rows and its outputs are replaced. With input in store order every hour is
+closed once. No reading is lost either way.
+
+Every write replaces whole partitions named by the batch, closing or hour, so a
+batch replayed after a failure rewrites the same rows: with the checkpointed
+source progress the outputs are exactly-once. A batch reads the days of the
+hours that it closes and one small state partition, so its work does not grow
+with the number of batches before it. :func:`close_open_hours` closes what is
+still open once the input is known to be complete (end of a replay).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stackwatch import schemas
@@ -40,10 +46,12 @@ from stackwatch.functions import add_seconds, hour_start, seconds_between, utc_d
 from stackwatch.operators import readings as rd
 from stackwatch.operators import serving as sv
 from stackwatch.plans.analytics_jobs import exceedances
-from stackwatch.plans.pipeline import EmissionPipeline
-from stackwatch.plans.report_jobs import read_stored_reports, store_reports
+from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
+from stackwatch.plans.report_jobs import JSON_CTES, MESSAGE_SELECT, read_stored_reports, store_reports
+from stackwatch.session import run_folder
 from stackwatch.sources import sinks
 from stackwatch.sources.sinks import hour_label
+from stackwatch.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -59,144 +67,144 @@ class StreamLayout:
 
 
 DECODED_COLUMNS = ["signal_no", "ts", "val_text", "flag", "write_ts"]
-
-
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-
+MEAN_COLUMNS = "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double"
 
 # Schemas of the job's own tables, partition columns included, so nothing is type-inferred.
 TABLE_SCHEMAS = {
     "quarantine": "row_key string, reason string, val_text string, write_ts timestamp, batch_id bigint",
     "late": "signal_no string, ts timestamp, hour_start timestamp, write_ts timestamp, val_text string, delay_s bigint, batch_id bigint",
-    "pending": "signal_no string, ts timestamp, val_text string, flag string, write_ts timestamp, hour string, batch_id bigint, day date",
-    "clock": "clock timestamp, batch_id bigint",
-    "closed": "hour string, batch_id bigint",
-    "seen": "hour string, batch_id bigint",
-    "means": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, n_readings bigint, n_values bigint, close_batch bigint",
-    "alerts": "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, limit_value double, ratio double, close_batch bigint",
-    "messages": "key string, hour_start timestamp, customer_id bigint, n_rows bigint, value string, topic string, close_batch bigint",
-    "readings": "signal_no string, ts timestamp, value double, val_text string, flag string, write_ts timestamp, n_versions bigint, day date",
+    "versions": "signal_no string, ts timestamp, val_text string, flag string, write_ts timestamp, day date, batch_id bigint",
+    "state": "hour string, clock bigint, batch_id bigint",
+}
+HOUR_SCHEMAS = {
+    "means": f"{MEAN_COLUMNS}, n_readings bigint, n_values bigint",
+    "alerts": f"{MEAN_COLUMNS}, limit_value double, ratio double",
 }
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if not sinks._exists(spark, path):
-        return None
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+#: What the job writes for each closed hour.
+HOUR_OUTPUTS = ("means", "alerts", "reports", "messages")
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
-def hour_of_label(label) -> F.Column:
-    """Start instant of an hour label 'YYYY-MM-DDTHH' (UTC), whatever the session zone."""
-    return F.to_timestamp(F.concat(label, F.lit(":00:00Z")), "yyyy-MM-dd'T'HH:mm:ssX")
+def _read(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """One of the job's tables, or of its day partitions only; empty if never written."""
+    schema = TABLE_SCHEMAS[path.rstrip("/").rsplit("/", 1)[-1]]
+    paths = [path] if days is None else [f"{path}/day={d}" for d in days]
+    paths = [p for p in paths if sinks._exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
 
 class HourlyStream:
-    """State and per-batch logic of the hourly streaming job."""
-
-    def __init__(self, spark: SparkSession, catalog_dir: str, root: str, cfg: EmissionConfig = DEFAULT):
+    """State and per-batch logic of the hourly streaming job.
+
+    ``outputs`` names what is written for each closed hour; messages are made
+    from the stored reports, so they need no mention of those.
+    Messages are kept in Parquet files under ``root`` and also go to the sink
+    named by ``message_format`` and ``message_options``, if that is another one
+    (see `sinks.write_messages`).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        catalog_dir: str,
+        root: str,
+        cfg: EmissionConfig = DEFAULT,
+        message_format: str = "parquet",
+        message_options: dict | None = None,
+        outputs: tuple[str, ...] = HOUR_OUTPUTS,
+    ):
         self.spark = spark
         self.catalog_dir = catalog_dir
         self.layout = StreamLayout(root)
         self.cfg = cfg
         self.catalog = EmissionPipeline(spark, catalog_dir, cfg)
+        self.message_format = message_format
+        self.message_options = message_options
+        self.outputs = outputs
 
     # --- per batch ---------------------------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark, lay, cfg = self.spark, self.layout, self.cfg
+        lay = self.layout
         tag = F.lit(int(batch_id)).cast("long").alias("batch_id")
-        _overwrite_partitions(rd.reading_quarantine(batch).select("*", tag), lay.quarantine, "batch_id")
-        decoded = rd.decode_cells(batch).persist()
+        batch = batch.persist()
+        decoded = rd.decode_cells(batch).select(*DECODED_COLUMNS).persist()
         try:
-            sinks.upsert_readings(spark, decoded, lay.readings)
-            self._route_rows(decoded, tag)
+            _overwrite_partitions(rd.reading_quarantine(batch).select("*", tag), lay.quarantine, "batch_id")
+            versions = decoded.select("*", utc_date("ts").alias("day"), tag)
+            versions = versions.repartitionByRange(sinks.writer_tasks(versions), "day", "signal_no")
+            _overwrite_partitions(versions, lay.versions, "day", "batch_id")
+            usable = decoded.join(self.catalog.usable_signal_ids, "signal_no", "left_semi").withColumn("hour_start", hour_start("ts"))
+            on_time = F.col("write_ts") < self._close_at()
+            delay = seconds_between("write_ts", add_seconds("hour_start", 3600)).alias("delay_s")
+            late = usable.where(~on_time).select("signal_no", "ts", "hour_start", "write_ts", "val_text", delay, tag)
+            _overwrite_partitions(late, lay.late, "batch_id")
+            # The hours of a batch and the open ones are few: they span hours, not readings.
+            touched = {r[0] for r in usable.where(on_time).select(hour_label("hour_start")).distinct().collect()}
+            newest = batch.agg(F.max(F.unix_micros("write_ts"))).first()[0]
         finally:
             decoded.unpersist()
-        clock = batch.agg(F.max("write_ts").alias("clock")).select("clock", tag)
-        _overwrite_partitions(clock, lay.clock, "batch_id")
-        self.close_hours(batch_id, final=False)
-
-    def _route_rows(self, decoded: DataFrame, tag) -> None:
-        """Counted rows of usable signals go to the pending table, later ones to the late table."""
-        lay, cfg = self.layout, self.cfg
-
-        usable = decoded.join(self.catalog.usable_signal_ids, "signal_no", "left_semi").withColumn(
-            "hour_start", hour_start("ts")
-        )
-        close_at = add_seconds("hour_start", 3600 + cfg.lateness_seconds)
-        late = usable.where(F.col("write_ts") >= close_at).select(
-            "signal_no",
-            "ts",
-            "hour_start",
-            "write_ts",
-            "val_text",
-            seconds_between("write_ts", add_seconds("hour_start", 3600)).alias("delay_s"),
-            tag,
-        )
-        _overwrite_partitions(late, lay.late, "batch_id")
-        counted = usable.where(F.col("write_ts") < close_at).select(
-            *DECODED_COLUMNS, hour_label("hour_start").alias("hour"), tag, utc_date("ts").alias("day")
-        )
-        counted = counted.persist()
-        try:
-            _overwrite_partitions(counted, lay.pending, "batch_id", "day")
-            # The hours this batch added rows to: a few rows per batch, so finding
-            # open hours never scans the pending rows themselves.
-            _overwrite_partitions(counted.select("hour", "batch_id").distinct(), lay.seen, "batch_id")
-        finally:
-            counted.unpersist()
-
-    # --- closing hours -----------------------------------------------------------------------------
-    def _open_hours(self, final: bool) -> list[str]:
-        """Pending hours not yet closed whose allowance has passed on the store clock."""
-        spark, lay = self.spark, self.layout
-        seen = _read(spark, lay.seen)
-        if seen is None:
-            return []
-        hours = seen.select("hour").distinct().withColumn("hour_start", hour_of_label(F.col("hour")))
-        closed = _read(spark, lay.closed)
-        if closed is not None:
-            hours = hours.join(closed.select("hour").distinct(), "hour", "left_anti")
-        if not final:
-            clocks = _read(spark, lay.clock)
-            if clocks is None:
-                return []
-            clock = clocks.agg(F.max(F.unix_micros("clock")).alias("c")).collect()[0]["c"]
-            if clock is None:
-                return []
-            allowance = (3600 + self.cfg.lateness_seconds) * 1_000_000
-            hours = hours.where(F.unix_micros("hour_start") + F.lit(allowance) <= F.lit(clock))
-        # The hours closing at once are bounded by the span of one batch.
-        return [r["hour"] for r in hours.select("hour").collect()]
-
-    def close_hours(self, batch_id: int, final: bool) -> None:
-        spark, lay, cfg = self.spark, self.layout, self.cfg
-        labels = self._open_hours(final)
-        if not labels:
+            batch.unpersist()
+        open_hours, clock = self._state(batch_id - 1)
+        open_hours |= touched
+        clock = max((t for t in (clock, newest) if t is not None), default=None)
+        closing = {h for h in open_hours if clock is not None and self._closes(h) <= clock}
+        self.write_hours(sorted(closing), 2 * int(batch_id))
+        rows = [(h, clock, int(batch_id)) for h in [None, *sorted(open_hours - closing)]]
+        _overwrite_partitions(self.spark.createDataFrame(rows, TABLE_SCHEMAS["state"]), lay.state, "batch_id")
+
+    def _close_at(self):
+        return add_seconds("hour_start", 3600 + self.cfg.lateness_seconds)
+
+    def _closes(self, label: str) -> int:
+        """Store time in microseconds at which the hour of a label closes."""
+        start = datetime.strptime(label, "%Y-%m-%dT%H").replace(tzinfo=timezone.utc)
+        return int((start + timedelta(seconds=3600 + self.cfg.lateness_seconds)).timestamp()) * 1_000_000
+
+    def _state(self, batch_id: int) -> tuple[set[str], int | None]:
+        """Open hours and store clock after a batch."""
+        path = f"{self.layout.state}/batch_id={batch_id}"
+        if not sinks._exists(self.spark, path):
+            return set(), None
+        rows = self.spark.read.schema("hour string, clock bigint").parquet(path).collect()
+        return {r.hour for r in rows if r.hour is not None}, max((r.clock for r in rows if r.clock is not None), default=None)
+
+    def write_hours(self, labels: list[str], closing: int) -> None:
+        """Compute the hours from all their counted rows and replace their means, alerts, reports and messages.
+
+        ``closing`` numbers the closings in order; a replayed one has its old number.
+        """
+        if not labels or not self.outputs:
             return
-        days = sorted({label[:10] for label in labels})
-        rows = (
-            _read(spark, lay.pending)
-            .where(F.col("day").isin([F.lit(d).cast("date") for d in days]) & F.col("hour").isin(labels))
-            .select(*DECODED_COLUMNS)
-        )
-        p = EmissionPipeline(spark, self.catalog_dir, cfg, decoded=rows, catalog_sizes=self.catalog.catalog_sizes)
-        closer = F.lit(int(batch_id)).cast("long").alias("close_batch")
-        means = p.means.persist()
-        try:
-            _overwrite_partitions(means.select("*", closer), lay.means, "close_batch")
-            _overwrite_partitions(exceedances(means, dict(cfg.limits)).select("*", closer), lay.alerts, "close_batch")
-        finally:
-            means.unpersist()
-        closing = store_reports(spark, p.reports, lay.snapshots, hours=labels)
-        # Messages of the hours just closed, built from the stored snapshots.
-        messages = sv.report_messages(sv.report_json(closing)).select("*", closer)
-        _overwrite_partitions(messages, lay.messages, "close_batch")
-        marks = spark.createDataFrame([(h,) for h in labels], "hour string").select(
-            "hour", F.lit(int(batch_id)).cast("long").alias("batch_id")
-        )
-        _overwrite_partitions(marks, lay.closed, "batch_id")
+        spark, lay = self.spark, self.layout
+        rows = _read(spark, lay.versions, sorted({label[:10] for label in labels})).withColumn("hour_start", hour_start("ts"))
+        rows = rows.where(F.col("write_ts") < self._close_at()).withColumn("hour", hour_label("hour_start"))
+        rows = sinks.among_hours(rows, "hour", labels).select(*DECODED_COLUMNS)
+        p = EmissionPipeline(spark, self.catalog_dir, self.cfg, decoded=rows, catalog_sizes=self.catalog.catalog_sizes)
+        if "means" in self.outputs:
+            self._write_closing(p.shared_means, lay.means, labels, closing)
+        if "alerts" in self.outputs:
+            self._write_closing(exceedances(p.shared_means, dict(self.cfg.limits)), lay.alerts, labels, closing)
+        if {"reports", "messages"} & set(self.outputs):
+            stored = store_reports(spark, p.reports, lay.snapshots, labels)
+        if "messages" in self.outputs:
+            messages = sv.report_messages(sv.report_json(stored))
+            self._write_closing(messages, lay.messages, labels, closing)
+            if self.message_format != "parquet":
+                sinks.write_messages(messages, lay.messages, self.message_format, self.message_options)
+
+    def _write_closing(self, rows: DataFrame, path: str, labels: list[str], closing: int) -> None:
+        """Write what one closing gives for its hours, with a marker row for each hour; the newest closing of an hour counts."""
+        rows = rows.withColumns({"hour": hour_label("hour_start"), sinks.MARKER: F.lit(False)})
+        markers = self.spark.createDataFrame([(h, True) for h in labels], f"hour string, {sinks.MARKER} boolean")
+        rows = rows.unionByName(markers, allowMissingColumns=True).withColumn("closing", F.lit(closing).cast("long"))
+        _overwrite_partitions(rows, path, "closing")
 
     # --- running -----------------------------------------------------------------------------------
     def start(self, raw_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
@@ -219,20 +227,53 @@ def raw_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 
 
 def close_open_hours(job: HourlyStream) -> None:
-    """Close every still-open hour; call once the input is known to be complete."""
-    last = _read(job.spark, job.layout.clock)
-    batch_id = 0 if last is None else last.agg(F.max("batch_id")).collect()[0][0] + 1
-    job.close_hours(int(batch_id), final=True)
+    """Close every still-open hour; call once the input is known to be complete.
+
+    The stream may go on afterwards: the hours stay open in its state, and more
+    rows for them replace what is written here.
+    """
+    last = _read(job.spark, job.layout.state).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        job.write_hours(sorted(job._state(last)[0]), 2 * last + 1)
+
+
+def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = HOUR_OUTPUTS, n_files: int = 4) -> str:
+    """Run the stream over the stored raw readings of ``base_dir`` and return the folder of its outputs.
+
+    The rows are laid out in files by ranges of store time, half of which one
+    run of the query takes; a second run goes on from the saved progress.
+    """
+    root = run_folder(spark, "stream")
+    raw = spark.read.schema(schemas.EXCEED_CELLS).parquet(table_path(base_dir, "exceed_cells"))
+    cuts = raw.agg(F.percentile_approx(F.unix_micros("write_ts"), [k / n_files for k in range(1, n_files)])).first()[0] or []
+    part = F.lit(0)
+    for cut in cuts:
+        part = part + F.coalesce((F.unix_micros("write_ts") > cut).cast("int"), F.lit(0))
+    raw.withColumn("part", part).write.partitionBy("part").parquet(f"{root}/source")
+    for parts in ("[0-1]", "*"):
+        job = HourlyStream(spark, base_dir, f"{root}/job", outputs=outputs)
+        job.start(raw_file_stream(spark, f"{root}/source/part={parts}", 64)).awaitTermination()
+    close_open_hours(job)
+    return f"{root}/job"
 
 
 # --- the job's outputs, read back ----------------------------------------------------------------------
 
 
+def _read_hours(spark: SparkSession, root: str, table: str, schema: str | T.StructType) -> DataFrame:
+    """Rows of each hour's newest closing."""
+    empty = spark.createDataFrame([], schema)
+    path = f"{root}/{table}"
+    if not sinks._exists(spark, path):
+        return empty
+    full = T.StructType([*empty.schema.fields, T.StructField("hour", T.StringType()), T.StructField(sinks.MARKER, T.BooleanType()), T.StructField("closing", T.LongType())])
+    rows = spark.read.schema(full).parquet(path)
+    newest = rows.where(sinks.MARKER).groupBy("hour").agg(F.max("closing").alias("closing"))
+    return rows.where(~F.col(sinks.MARKER)).join(newest, ["hour", "closing"], "left_semi").select(*empty.columns)
+
+
 def stream_means(spark: SparkSession, root: str) -> DataFrame:
-    lay = StreamLayout(root)
-    df = _read(spark, lay.means)
-    cols = ["hour_start", "device_no", "customer_id", "metric", "mean_value", "n_readings", "n_values"]
-    return df.select(*cols) if df is not None else spark.createDataFrame([], "hour_start timestamp, device_no string, customer_id bigint, metric string, mean_value double, n_readings bigint, n_values bigint")
+    return _read_hours(spark, root, "means", HOUR_SCHEMAS["means"])
 
 
 def stream_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -240,25 +281,88 @@ def stream_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, root: str) -> DataFrame:
-    df = _read(spark, StreamLayout(root).messages)
-    return df.select("topic", "key", "hour_start", "customer_id", "n_rows", "value").distinct()
+    return _read_hours(spark, root, "messages", sinks.MESSAGE_SCHEMA)
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
-    df = _read(spark, StreamLayout(root).alerts)
-    return df.drop("close_batch")
+    return _read_hours(spark, root, "alerts", HOUR_SCHEMAS["alerts"])
 
 
 def stream_late(spark: SparkSession, root: str) -> DataFrame:
-    df = _read(spark, StreamLayout(root).late)
-    return df.drop("batch_id")
+    return _read(spark, StreamLayout(root).late).drop("batch_id")
 
 
 def stream_readings(spark: SparkSession, root: str) -> DataFrame:
-    df = _read(spark, StreamLayout(root).readings)
-    return df.select(*[f.name for f in schemas.READINGS.fields])
+    """The newest version of each signal-second among all rows stored so far."""
+    versions = _read(spark, StreamLayout(root).versions).select(*DECODED_COLUMNS)
+    return rd.raw_reading_ingest(versions).select(*[f.name for f in schemas.READINGS.fields])
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    df = _read(spark, StreamLayout(root).quarantine)
-    return df.drop("batch_id")
+    return _read(spark, StreamLayout(root).quarantine).drop("batch_id")
+
+
+# --- the stream over the stored readings, as queries ---------------------------------------------------
+
+
+def hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly means per device and metric from the stream's counted rows, one output per closed hour."""
+    return stream_means(spark, replay(spark, base_dir, ("means",)))
+
+
+def hourly_stream_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three hourly reports written by the stream as each hour closes."""
+    return stream_reports(spark, replay(spark, base_dir, ("reports",)))
+
+
+def stream_factory_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report messages the stream publishes after storing each closed hour."""
+    return stream_messages(spark, replay(spark, base_dir, ("messages",)))
+
+
+def stream_customer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Concentration-limit alerts raised as each hour closes."""
+    return stream_alerts(spark, replay(spark, base_dir, ("alerts",)))
+
+
+def stream_late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable rows that arrived after their hour closed, set aside for a batch rerun."""
+    return stream_late(spark, replay(spark, base_dir, ()))
+
+
+def stream_decoded_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings table the stream keeps upserted by signal and second."""
+    return stream_readings(spark, replay(spark, base_dir, ()))
+
+
+# Reference SQL: the batch plan over the rows the stream counts (stored before their hour's end
+# plus the five-minute allowance).
+_KEY_OK = "length(row_key) >= 11 AND regexp_full_match(right(row_key, 10), '[0-9]{10}')"
+COUNTED_READING_CTES = READING_CTES.replace(
+    f"WHERE {_KEY_OK}",
+    f"WHERE {_KEY_OK} AND write_ts < to_timestamp((TRY_CAST(right(row_key, 10) AS BIGINT) // 3600) * 3600 + 3900)",
+)
+assert COUNTED_READING_CTES != READING_CTES
+_COUNTED = (CATALOG_CTES, COUNTED_READING_CTES, EMISSION_CTES)
+
+HOURLY_STREAM_SQL = with_ctes(*_COUNTED, select="SELECT * FROM means")
+HOURLY_STREAM_REPORTS_SQL = with_ctes(*_COUNTED, select="SELECT * FROM reports")
+STREAM_FACTORY_MESSAGES_SQL = with_ctes(*_COUNTED, JSON_CTES, select=MESSAGE_SELECT)
+STREAM_CUSTOMER_ALERTS_SQL = with_ctes(
+    *_COUNTED,
+    select="""SELECT hour_start, device_no, customer_id, metric, mean_value, limit_value, mean_value / limit_value AS ratio
+FROM (SELECT *, CASE metric WHEN 'so2' THEN 35.0::DOUBLE WHEN 'nox' THEN 50.0::DOUBLE WHEN 'tdc' THEN 10.0::DOUBLE END AS limit_value
+      FROM means WHERE device_no IS NOT NULL)
+WHERE mean_value > limit_value""",
+)
+STREAM_LATE_READINGS_SQL = with_ctes(
+    CATALOG_CTES,
+    READING_CTES,
+    select="""SELECT signal_no, ts, h AS hour_start, write_ts, val_text,
+  CAST(floor((epoch_us(write_ts) - epoch_us(h) - 3600000000) / 1000000) AS BIGINT) AS delay_s
+FROM (SELECT *, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS h FROM decoded)
+WHERE signal_no IN (SELECT signal_no FROM usable) AND write_ts >= h + INTERVAL 3900 SECOND""",
+)
+STREAM_DECODED_READINGS_SQL = with_ctes(
+    READING_CTES, select="SELECT signal_no, ts, value, val_text, flag, write_ts FROM ingest"
+)

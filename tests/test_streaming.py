@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stackwatch import schemas
+from stackwatch.operators import readings as rd
+from stackwatch.plans import report_jobs as pj
 from stackwatch.plans.pipeline import EmissionPipeline
+from stackwatch.sources import sinks
 from stackwatch.streaming import hourly
 
 from tests import golden as g
@@ -47,3 +50,46 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     assert [(r["signal_no"], r["delay_s"]) for r in late] == [("201", 405)]
     messages = hourly.stream_messages(spark, f"{scratch}/job").where(at_t0)
     assert messages.count() == messages.select("topic", "key").distinct().count() > 0
+
+
+def test_files_out_of_order_lose_no_reading(spark, scratch):
+    # Made-up readings of three hours, stored in several files that arrive in no particular order.
+    tables = g.write_tables(spark, f"{scratch}/tables")
+    raw = spark.read.schema(schemas.EXCEED_CELLS).parquet(f"{tables}/exceed_cells.parquet")
+    more = spark.createDataFrame(
+        [g.raw_row("606", 3600 + 10, "700", stored_after=10), g.raw_row("606", 2 * 3600 + 10, "700", stored_after=10), g.raw_row("201", 5, "99", stored_after=3600 + 400)],
+        schemas.EXCEED_CELLS,
+    )
+    every = raw.unionByName(more)
+    src, root = f"{scratch}/source", f"{scratch}/job"
+    for k, part in enumerate(every.orderBy(F.desc("write_ts")).randomSplit([1.0] * 3, seed=3)):
+        part.coalesce(1).write.parquet(f"{src}/{k}")
+        job = hourly.HourlyStream(spark, tables, root)
+        job.start(hourly.raw_file_stream(spark, src)).awaitTermination()
+        if k == 1:
+            hourly.close_open_hours(job)  # and yet more rows follow
+    hourly.close_open_hours(job)
+
+    decoded = EmissionPipeline(spark, tables, decoded=rd.decode_cells(every)).decoded
+    counted = decoded.where(F.col("write_ts") < F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600 + 3900))
+    plan = EmissionPipeline(spark, tables, decoded=counted)
+    assert _rows(hourly.stream_means(spark, root)) == _rows(plan.means)
+    assert _rows(hourly.stream_reports(spark, root)) == _rows(plan.reports)
+    usable = decoded.join(plan.usable_signal_ids, "signal_no", "left_semi").count()
+    assert hourly.stream_late(spark, root).count() + counted.join(plan.usable_signal_ids, "signal_no", "left_semi").count() == usable
+    assert _rows(hourly.stream_quarantine(spark, root)) == _rows(rd.reading_quarantine(every))
+
+
+def test_rerun_without_branches_clears_their_rows(spark, scratch):
+    tables = g.write_tables(spark, f"{scratch}/tables")
+    first = pj.hourly_emission_run(spark, tables, output=f"{scratch}/run")
+    assert first.where("level = 'branch'").count() > 0
+    devices = spark.read.parquet(f"{tables}/monitor_devices.parquet").withColumn("branch_factory", F.lit(None).cast("string"))
+    other = f"{scratch}/other"
+    devices.write.parquet(f"{other}/monitor_devices.parquet")
+    for t in ("sensor_signals", "device_signal_links", "exceed_cells"):
+        spark.read.parquet(f"{tables}/{t}.parquet").write.parquet(f"{other}/{t}.parquet")
+    again = pj.hourly_emission_run(spark, other, output=f"{scratch}/run")
+    assert again.where("level = 'branch'").count() == 0 < again.count()
+    messages = sinks.read_snapshot(spark, f"{scratch}/run/messages", sinks.MESSAGE_SCHEMA)
+    assert 0 < messages.count() == messages.where("topic not like '%sub%' and topic not like '%branch%'").count()
