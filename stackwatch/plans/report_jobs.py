@@ -110,21 +110,23 @@ def hour_labels(first: datetime, n: int) -> list[str]:
     return [(first.astimezone(timezone.utc) + timedelta(hours=k)).strftime("%Y-%m-%dT%H") for k in range(n)]
 
 
-def store_reports(spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None) -> DataFrame:
+def store_reports(
+    spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None, whole_history: bool = False
+) -> DataFrame:
     """Write the three levels to their snapshot tables and return what was stored.
 
     The combined report frame is persisted for the three writes, so the readings
     are read and shuffled once. ``hours`` are the labels of the hours that
     ``reports`` was computed for: they are replaced at every level, also where no
-    row is left, and only they are read back. Without it ``reports`` stands for
-    the whole history, and every hour stored before is replaced.
+    row is left, and only they are read back. Without it the hours present in
+    ``reports`` are replaced, or with ``whole_history`` every hour stored before.
     """
     reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         device, branch, factory = em.split_reports(reports)
         for level, frame in (("device", device), ("branch", branch), ("factory", factory)):
             path = f"{root}/{level}"
-            sinks.write_snapshot(frame, path, sinks.stored_hours(spark, path) if hours is None else hours)
+            sinks.write_snapshot(frame, path, sinks.stored_hours(spark, path) if whole_history else hours)
     finally:
         reports.unpersist()
     return read_stored_reports(spark, root, hours)
@@ -144,7 +146,10 @@ def read_stored_reports(spark: SparkSession, root: str, hours: list[str] | None
 def publish_stored(
     spark: SparkSession, stored: DataFrame, messages_path: str, fmt: str = "parquet", options=None, hours: list[str] | None = None
 ) -> DataFrame:
-    """Build the messages from stored report rows and send them to the sink; ``hours`` as in `store_reports`."""
+    """Build the messages from stored report rows and send them to the sink.
+
+    ``hours`` as in `store_reports`; without it all messages stored before are replaced.
+    """
     messages = sv.report_messages(sv.report_json(stored))
     if hours is None and fmt == "parquet":
         hours = sinks.stored_hours(spark, messages_path)
@@ -220,7 +225,7 @@ def emission_backfill(spark: SparkSession, base_dir: str, output: str | None = N
     """
     root = output or run_folder(spark, "backfill")
     p = EmissionPipeline(spark, base_dir, cfg)
-    return store_reports(spark, p.reports, f"{root}/snapshots")
+    return store_reports(spark, p.reports, f"{root}/snapshots", whole_history=True)
 
 
 def write_snapshot(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -244,7 +249,7 @@ def snapshot_rewrite(spark: SparkSession, base_dir: str, output: str | None = No
     """
     root = output or run_folder(spark, "snapshots")
     p = EmissionPipeline(spark, base_dir)
-    store_reports(spark, p.reports, root)
+    store_reports(spark, p.reports, root, whole_history=True)
     latest = p.latest_hour()
     if latest is not None:
         first = latest - timedelta(hours=rerun_hours - 1)
@@ -347,7 +352,7 @@ def customer_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_message_publish(spark: SparkSession, base_dir: str, output: str | None = None, fmt: str = "parquet", options=None) -> DataFrame:
     """Messages of every report hour: snapshots stored first, messages built from what was stored."""
     root = output or run_folder(spark, "publish")
-    stored = store_reports(spark, EmissionPipeline(spark, base_dir).reports, f"{root}/snapshots")
+    stored = store_reports(spark, EmissionPipeline(spark, base_dir).reports, f"{root}/snapshots", whole_history=True)
     return publish_stored(spark, stored, f"{root}/messages", fmt, options)
 
 

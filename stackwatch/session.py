@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,7 +15,7 @@ def work_root(spark: SparkSession) -> str:
     It is the checkpoint folder the cluster configures (``spark.checkpoint.dir``
     or one set on the context). Only when none is configured, as on a laptop or
     in tests, a fresh local folder is made and registered as the checkpoint
-    folder.
+    folder; on a cluster, where executors can't see that folder, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="stackwatch-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -49,14 +49,15 @@ def write_snapshot(report: DataFrame, path: str, hours: list[str] | None = None)
     """Write report rows partitioned by UTC hour, replacing whole hours.
 
     The hours present in ``report`` are replaced, and so are the hours labelled
-    in ``hours``, whether or not they have rows. Each of the latter gets a
-    marker row, so an hour without rows also replaces what was stored before;
-    readers leave markers out. Rows are hash-partitioned by hour first, so each
+    in ``hours``, whether or not they have rows. One of the latter without rows
+    gets a single marker row, which replaces what was stored before and which
+    `read_snapshot` leaves out. Rows are hash-partitioned by hour first, so each
     hour is one file written by one task.
     """
     rows = report.withColumns({HOUR_PARTITION: hour_label("hour_start"), MARKER: F.lit(False)})
     if hours:
         markers = report.sparkSession.createDataFrame([(h, True) for h in hours], f"{HOUR_PARTITION} string, {MARKER} boolean")
+        markers = markers.join(rows.select(HOUR_PARTITION).distinct(), HOUR_PARTITION, "left_anti")
         rows = rows.unionByName(markers, allowMissingColumns=True)
     (
         rows.repartition(writer_tasks(report), HOUR_PARTITION)
