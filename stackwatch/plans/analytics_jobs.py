@@ -258,6 +258,34 @@ def missing_flow_device_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def device_flow_gaps(spark: SparkSession, base_dir: str, min_minutes: int = 30) -> DataFrame:
+    """Device-hours with pollutant readings whose gas flow was reported in fewer than ``min_minutes`` minutes.
+
+    The minutes of an hour are the bits of one number, so readings are combined
+    before the only shuffle, in one pass over them.
+    """
+    p = EmissionPipeline(spark, base_dir)
+    is_flow = F.col("metric") == FLOW_METRIC
+    minute = F.pmod(F.floor(F.unix_seconds("ts") / 60), F.lit(60)).cast("int")
+    hours = (
+        p.tagged.where(F.col("in_window") & F.col("device_no").isNotNull())
+        .groupBy("hour_start", "device_no")
+        .agg(F.coalesce(F.bit_or(F.when(is_flow, F.call_function("shiftleft", F.lit(1).cast("long"), minute))), F.lit(0)).alias("minutes"), F.bool_or(~is_flow).alias("measured"))
+        .where("measured")
+    )
+    gaps = F.split(F.lpad(F.bin("minutes"), 60, "0"), "1")
+    flow_signals = cat.usable_catalog(p.catalog).where(is_flow).groupBy("device_no").agg(F.count_distinct("signal_no").alias("n_flow_signals"))
+    return (
+        hours.withColumn("flow_minutes", F.bit_count("minutes").cast("long"))
+        .where(F.col("flow_minutes") < min_minutes)
+        .join(p._bounded(flow_signals, p.pair_bound), "device_no", "left")
+        .select(
+            "hour_start", "device_no", F.coalesce("n_flow_signals", F.lit(0)).alias("n_flow_signals"), "flow_minutes",
+            F.array_max(F.transform(gaps, F.length)).cast("long").alias("longest_gap_min"),
+        )
+    )
+
+
 def unmapped_signal_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings of usable pollutant signals with no device, booked under a placeholder device.
 
@@ -528,3 +556,20 @@ def late_rerun_changes(spark: SparkSession, base_dir: str, cfg: EmissionConfig =
         "so2_before", "so2_after", "nox_before", "nox_after", "tdc_before", "tdc_after",
         change.alias("change"),
     )
+
+DEVICE_FLOW_GAPS_SQL = with_ctes(
+    CATALOG_CTES,
+    READING_CTES,
+    EMISSION_CTES,
+    select="""SELECT h.hour_start, h.device_no,
+  (SELECT count(DISTINCT signal_no) FROM usable u WHERE u.device_no = h.device_no AND metric = 'gasflow') AS n_flow_signals,
+  count(m.minute) FILTER (WHERE m.minute BETWEEN 0 AND 59) AS flow_minutes, max(m.gap) AS longest_gap_min
+FROM (SELECT DISTINCT hour_start, device_no FROM tagged WHERE in_window AND device_no IS NOT NULL AND metric <> 'gasflow') h
+JOIN (
+  SELECT *, minute - lag(minute) OVER (PARTITION BY hour_start, device_no ORDER BY minute) - 1 AS gap FROM (
+    SELECT DISTINCT hour_start, device_no, (epoch_us(ts) // 60000000) % 60 AS minute FROM tagged
+    WHERE in_window AND device_no IS NOT NULL AND metric = 'gasflow'
+    UNION ALL SELECT DISTINCT hour_start, device_no, unnest([-1, 60]) FROM tagged WHERE in_window AND device_no IS NOT NULL)
+) m ON m.hour_start = h.hour_start AND m.device_no = h.device_no
+GROUP BY h.hour_start, h.device_no HAVING count(m.minute) FILTER (WHERE m.minute BETWEEN 0 AND 59) < 30""",
+)
