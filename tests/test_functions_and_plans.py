@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,7 @@ from stackwatch.plans import reading_jobs as rj
 from stackwatch.plans.analytics_jobs import approx_reading_quantiles
 from stackwatch.plans.pipeline import EmissionPipeline
 
+from tests import golden as g
 from tests.oracle import data_dir
 
 
@@ -147,3 +149,16 @@ def test_late_rerun_changes_equal_a_full_history_diff(spark):
     a = {tuple(r[k] for k in keys): tuple(r[v] for v in vals) for r in after}
     expected = {k for k in set(a) | set(b) if a.get(k, "absent") != b.get(k, "absent")}
     assert {tuple(r[k] for k in keys) for r in got.collect()} == expected
+
+
+def test_json_number_keeps_every_digit(spark):
+    values = [0.0001 + 0.0002, 1e-5, -2.5e-4, 1.5e-20, 1e7, 12345678.9, 1.2345e22, -1e10, 0.0, 1234567.25]
+    rows = spark.createDataFrame([(x,) for x in values], "x double").select("x", sv.json_number(F.col("x")).alias("j")).collect()
+    assert all(float(r["j"]) == r["x"] and "E" not in r["j"] and "." in r["j"] for r in rows)
+
+
+def test_previous_hour_around_clock_changes(spark, scratch):
+    tables = g.write_tables(spark, scratch)
+    for day in (datetime(2024, 3, 31, 1, 30, tzinfo=timezone.utc), datetime(2024, 10, 27, 1, 30, tzinfo=timezone.utc)):
+        hours = rj.previous_hour_range(spark, tables, as_of=day, tz="Europe/Berlin").select(F.unix_seconds("hour_start")).distinct().collect()
+        assert [h[0] for h in hours] == [int(day.replace(hour=0, minute=0).timestamp())]
