@@ -145,19 +145,6 @@ def report_messages(jsons: DataFrame) -> DataFrame:
     )
 
 
-def lookup_report(report: DataFrame, customer_id: int) -> DataFrame:
-    """One customer's rows of the report's newest hour; empty when unknown or absent.
-
-    The newest hour is a one-row aggregate, broadcast to filter the report.
-    """
-    newest = report.agg(F.max("hour_start").alias("newest_hour"))
-    return (
-        report.where(F.col("customer_id") == F.lit(customer_id))
-        .join(F.broadcast(newest), F.col("hour_start") == F.col("newest_hour"))
-        .drop("newest_hour")
-    )
-
-
 def level_of_route(route) -> F.Column:
     out = None
     for r, level in LEVEL_BY_ROUTE:
