@@ -55,7 +55,7 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
         .partitionBy("day")
         .parquet(f"{out}/readings")
     )
-    return spark.read.schema(READINGS_TABLE).parquet(f"{out}/readings").drop("day")
+    return spark.read.schema(READINGS_TABLE).parquet(f"{out}/readings").select(*p.readings.columns)
 
 
 def scan_signal_range(spark: SparkSession, base_dir: str, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
