@@ -13,7 +13,7 @@ after the first shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwatch.config import DEFAULT, FLOW_METRIC, POLLUTANTS, EmissionConfig
@@ -70,19 +70,23 @@ def attach_flow(means: DataFrame) -> DataFrame:
     )
 
 
+def emission_of(mean: str, flow: str, cfg: EmissionConfig = DEFAULT) -> Column:
+    """Rounded emission of a concentration mean and a flow mean; NULL if either is."""
+    return round_half_even(F.col(mean) * F.col(flow) / F.lit(cfg.flow_divisor), cfg.decimals)
+
+
 def emission_mass(with_flow: DataFrame, cfg: EmissionConfig = DEFAULT) -> DataFrame:
     """Concentration mean times flow mean over the divisor, rounded half-to-even.
 
     It is the product of the two means, rounded per device before any sum; 0
     when either mean is missing.
     """
-    raw = F.col("mean_value") * F.col("flow_mean") / F.lit(cfg.flow_divisor)
     return with_flow.select(
         "hour_start",
         "device_no",
         "customer_id",
         "metric",
-        F.coalesce(round_half_even(raw, cfg.decimals), F.lit(0.0)).alias("emission"),
+        F.coalesce(emission_of("mean_value", "flow_mean", cfg), F.lit(0.0)).alias("emission"),
     )
 
 

@@ -97,16 +97,17 @@ def scan_signal_range(readings: DataFrame, signals: DataFrame, start, stop) -> D
     )
 
 
-def tag_readings(readings: DataFrame, usable: DataFrame, cfg: EmissionConfig = DEFAULT) -> DataFrame:
+def tag_readings(readings: DataFrame, usable: DataFrame, cfg: EmissionConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stamp readings of usable signals with device, customer, metric and hour.
 
     ``usable`` holds (signal_no, device_no, metric, customer_id) pairs; a signal
     on two devices gives each reading twice. ``in_window`` is false only for
     readings in the part of the hour the reports leave out (its last second).
+    Columns of ``readings`` named in ``keep`` are carried along.
     """
     hs = hour_start("ts")
     return (
-        readings.select("signal_no", "ts", "value")
+        readings.select("signal_no", "ts", "value", *keep)
         .join(usable, "signal_no")
         .select(
             "signal_no",
@@ -117,6 +118,7 @@ def tag_readings(readings: DataFrame, usable: DataFrame, cfg: EmissionConfig = D
             "customer_id",
             "metric",
             "value",
+            *keep,
         )
     )
 

@@ -60,6 +60,24 @@ SCHEDULER_TICKS = T.StructType(
     ]
 )
 
+EMISSION_QUOTAS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("pollutant", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("quota", T.DoubleType()),
+    ]
+)
+
+EMISSION_LIMITS = T.StructType(
+    [
+        T.StructField("pollutant", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("type_id", T.LongType()),
+        T.StructField("limit_value", T.DoubleType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "sensor_signals": SENSOR_SIGNALS,
     "device_signal_links": DEVICE_SIGNAL_LINKS,
@@ -67,6 +85,8 @@ TABLES: dict[str, T.StructType] = {
     "exceed_cells": EXCEED_CELLS,
     "api_requests": API_REQUESTS,
     "scheduler_ticks": SCHEDULER_TICKS,
+    "emission_quotas": EMISSION_QUOTAS,
+    "emission_limits": EMISSION_LIMITS,
 }
 
 READINGS = T.StructType(

@@ -16,6 +16,8 @@ INPUT_TABLES = (
     "exceed_cells",
     "api_requests",
     "scheduler_ticks",
+    "emission_quotas",
+    "emission_limits",
 )
 
 
