@@ -58,26 +58,18 @@ def cumulative_customer_emissions(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def emission_change_vs_previous_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each customer's hourly so2 and nox next to exactly one hour before, with the change."""
-    fr = EmissionPipeline(spark, base_dir).factory_report
-    prev = fr.select(
-        F.col("customer_id"),
-        (F.unix_seconds("hour_start") + 3600).alias("h_next"),
-        F.col("so2_emission").alias("prev_so2"),
-        F.col("nox_emission").alias("prev_nox"),
-    )
-    cur = fr.withColumn("h_epoch", F.unix_seconds("hour_start"))
-    joined = cur.join(prev, (cur.customer_id == prev.customer_id) & (cur.h_epoch == prev.h_next), "left")
-    return joined.select(
-        "hour_start",
-        cur.customer_id,
-        "so2_emission",
-        "prev_so2",
-        (F.col("so2_emission") - F.col("prev_so2")).alias("so2_delta"),
-        "nox_emission",
-        "prev_nox",
-        (F.col("nox_emission") - F.col("prev_nox")).alias("nox_delta"),
+    """Each customer's hourly so2 and nox next to exactly one hour before, with the change.
+
+    A customer's previous row only counts if it is of the hour just before.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("hour_start")
+    hour = F.unix_seconds("hour_start")
+    follows = hour - F.lag(hour).over(in_order) == 3600
+    rows = EmissionPipeline(spark, base_dir).factory_report.withColumns(
+        {f"prev_{p}": F.when(follows, F.lag(f"{p}_emission").over(in_order)) for p in ("so2", "nox")}
     )
+    changes = [[f"{p}_emission", f"prev_{p}", (F.col(f"{p}_emission") - F.col(f"prev_{p}")).alias(f"{p}_delta")] for p in ("so2", "nox")]
+    return rows.select("hour_start", "customer_id", *changes[0], *changes[1])
 
 
 def rolling_24h_device_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,13 +179,18 @@ def customer_hour_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_hour_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How completely each device reported each metric in each hour."""
+    """How completely each device reported each metric in each hour.
+
+    A device-hour has few signals and at most 3,600 seconds, so their sets are
+    built while the readings are combined before the shuffle; distinct counts
+    would copy every reading for each of them.
+    """
     t = EmissionPipeline(spark, base_dir).tagged.where(F.col("in_window") & F.col("device_no").isNotNull())
     return t.groupBy("hour_start", "device_no", "metric").agg(
-        F.countDistinct("signal_no").alias("n_signals"),
+        F.size(F.collect_set("signal_no")).cast("long").alias("n_signals"),
         F.count(F.lit(1)).alias("n_readings"),
         F.count("value").alias("n_values"),
-        F.countDistinct("ts").alias("n_seconds"),
+        F.size(F.collect_set("ts")).cast("long").alias("n_seconds"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackwatch.config import DEFAULT, EmissionConfig
 from stackwatch.functions import hour_start, utc_date
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
-from stackwatch.plans.report_jobs import JSON_CTES, LOOKUP_SERVICE_SELECT, report_lookup_service
+from stackwatch.plans.report_jobs import JSON_CTES, LOOKUP_SERVICE_SELECT, answer_requests, checked_requests, store_reports
+from stackwatch.session import run_folder
 
 
 def scheduled_hour_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,17 +105,34 @@ def request_retry_detection(spark: SparkSession, base_dir: str, window_seconds:
 
 def request_volume_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily lookup requests per stored route and outcome, with retries and distinct customers."""
-    req = EmissionPipeline(spark, base_dir).table("api_requests").select("request_id", "requested_at", "route")
-    answers = report_lookup_service(spark, base_dir).select("request_id", "status", "customer_id")
-    retries = request_retry_detection(spark, base_dir).select("request_id", "is_retry")
-    rows = req.join(answers, "request_id").join(retries, "request_id")
-    return rows.groupBy(utc_date("requested_at").alias("day"), "route", "status").agg(
+    requests = checked_requests(EmissionPipeline(spark, base_dir).table("api_requests"))
+    rows = requests.join(request_retry_detection(spark, base_dir).select("request_id", "is_retry"), "request_id")
+    status = F.when(F.col("valid"), "ok").otherwise("invalid").alias("status")
+    return rows.groupBy(utc_date("requested_at").alias("day"), "route", status).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum(F.col("is_retry").cast("long")).alias("n_retries"),
         F.countDistinct("customer_id").alias("n_customers"),
     )
 
 
+def stored_report_service(spark: SparkSession, base_dir: str, output: str | None = None, cfg: EmissionConfig = DEFAULT) -> DataFrame:
+    """The hourly service over its whole history: every scheduled run stores its reports, every lookup is answered from them.
+
+    A run sees only the rows stored before it fired, so later corrections don't
+    change what was served. All runs are computed in one plan, with the rows
+    that no run has seen dropped before the first shuffle. Lookups read the
+    stored reports and never the readings.
+    """
+    root = output or run_folder(spark, "service")
+    full = EmissionPipeline(spark, base_dir, cfg)
+    runs = scheduled_hour_runs(spark, base_dir).where("status <> 'missed'").select("hour_start", F.col("first_fired").alias("published_at"))
+    # One row an hour: bounded by the time span.
+    seen = full.decoded.withColumn("hour_start", hour_start("ts")).join(F.broadcast(runs), "hour_start").where("write_ts < published_at")
+    reports = EmissionPipeline(spark, base_dir, cfg, decoded=seen.drop("hour_start", "published_at"), catalog_sizes=full.catalog_sizes).reports
+    stored = store_reports(spark, reports, f"{root}/snapshots", whole_history=True)
+    return answer_requests(checked_requests(full.table("api_requests")), stored, runs).drop("customer_id")
+
+
 # --- reference SQL --------------------------------------------------------------------------------
 
 _TICK_HOURS = """
@@ -146,6 +165,24 @@ retries AS (
       ORDER BY requested_at, request_id)) <= 5000000, false) AS is_retry FROM api_requests)
 )
 """
+# The rows that the hour's first run saw.
+_SEEN_READING_CTES = READING_CTES.replace(
+    "FROM exceed_cells\n  WHERE",
+    """FROM exceed_cells JOIN runs ON write_ts < first_fired
+    AND hour_start = to_timestamp((TRY_CAST(right(row_key, 10) AS BIGINT) // 3600) * 3600)
+  WHERE""",
+)
+assert _SEEN_READING_CTES != READING_CTES
+STORED_REPORT_SERVICE_SQL = with_ctes(
+    _TICK_HOURS,
+    CATALOG_CTES,
+    _SEEN_READING_CTES,
+    EMISSION_CTES,
+    JSON_CTES,
+    select="SELECT request_id, status, served_hour, body FROM ("
+    + LOOKUP_SERVICE_SELECT.replace("FROM reports p WHERE", "FROM reports p JOIN runs USING (hour_start) WHERE").replace("p.hour_start + INTERVAL 1 HOUR <=", "first_fired <=")
+    + ")",
+)
 REQUEST_RETRY_DETECTION_SQL = with_ctes(_RETRIES, select="SELECT * FROM retries")
 REQUEST_VOLUME_BY_ROUTE_SQL = with_ctes(
     CATALOG_CTES,

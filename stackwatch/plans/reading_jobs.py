@@ -133,14 +133,18 @@ def late_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reading_version_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Signal-seconds stored more than once; corrections changed the value text."""
+    """Signal-seconds stored more than once; corrections changed the value text.
+
+    The few texts of a signal-second are gathered as a set in the same
+    aggregation as the rest, so the readings are shuffled once.
+    """
     d = EmissionPipeline(spark, base_dir).decoded
     newest = F.max(F.struct("write_ts", "val_text", "flag"))
     return (
         d.groupBy("signal_no", "ts")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            (F.countDistinct("val_text") + F.max(F.col("val_text").isNull().cast("int"))).alias("n_distinct_text"),
+            (F.size(F.collect_set("val_text")) + F.max(F.col("val_text").isNull().cast("int"))).alias("n_distinct_text"),
             F.min("write_ts").alias("first_write"),
             F.max("write_ts").alias("last_write"),
             newest.getField("val_text").alias("kept_val_text"),
@@ -294,12 +298,18 @@ def last_second_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inlet_signal_audit(spark: SparkSession, base_dir: str, cfg: EmissionConfig = DEFAULT) -> DataFrame:
-    """Readings of inlet signals the reports leave out, per hour, customer and metric."""
+    """Readings of inlet signals the reports leave out, per hour, customer and metric.
+
+    Only inlet readings are shuffled; they are counted once for each second,
+    however often they were stored.
+    """
     p = EmissionPipeline(spark, base_dir, cfg)
     inlets = p.catalog.where(~F.col("outlet")).select("signal_no", "customer_id", "metric").distinct()
     hs = hour_start("ts")
     return (
-        p.readings.select("signal_no", "ts")
+        p.decoded.select("signal_no", "ts")
+        .join(p._bounded(inlets.select("signal_no").distinct(), p.pair_bound), "signal_no", "left_semi")
+        .distinct()
         .join(p._bounded(inlets, p.pair_bound), "signal_no")
         .where(F.col("ts") < add_seconds(hs, cfg.window_seconds))
         .groupBy(hs.alias("hour_start"), "customer_id", "metric")

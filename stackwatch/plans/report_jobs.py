@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stackwatch import schemas
-from stackwatch.functions import hour_start
+from stackwatch.functions import add_seconds, hour_start
 from stackwatch.config import DEFAULT, EmissionConfig
 from stackwatch.operators import emissions as em
 from stackwatch.operators import serving as sv
@@ -363,54 +363,61 @@ def publish_reports(spark: SparkSession, base_dir: str, as_of: datetime | None =
     return sv.report_messages(sv.report_json(rows))
 
 
-def report_lookup_service(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer every lookup request from the newest hour published before it.
-
-    Requests are validated (route, customer reference of 1-18 ASCII digits).
-    An hour H is served from H + 1 h on, so the served hour depends only on the
-    request's own hour; the as-of step matches the distinct request hours of
-    each level to the newest report hour at or before the previous hour, over
-    rows that grow with the time span (not with traffic). The response bodies
-    then come from an equi-join on (level, hour, customer).
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """Lookup requests with their report ``level``, ``customer_id`` and whether they are ``valid``.
+
+    A valid request has a known route and a customer reference of 1-18 ASCII digits.
     """
-    p = EmissionPipeline(spark, base_dir)
-    req = p.table("api_requests")
     level = sv.level_of_route(F.col("route"))
     ref = F.col("customer_ref")
-    ref_ok = F.length(ref).between(1, 18) & (F.translate(ref, "0123456789", "") == F.lit(""))
-    valid = level.isNotNull() & ref_ok
-    req = req.select(
-        "request_id",
-        "requested_at",
-        valid.alias("valid"),
-        level.alias("level"),
-        F.when(valid, F.col("customer_ref").cast("long")).alias("customer_id"),
-        hour_start("requested_at").alias("req_hour"),
-    )
-    reports = p.reports
-    jsons = sv.report_json(reports).select("level", F.col("hour_start").alias("served_hour"), "customer_id", "json")
-    # As-of on hour grain: request hours and report hours of each level in one ordered list.
-    report_hours = reports.select("level", F.col("hour_start").alias("h")).distinct()
-    request_hours = req.where("valid").select("level", "req_hour").distinct()
-    marks = report_hours.select("level", (F.unix_seconds("h") + 3600).alias("t"), F.col("h").alias("report_hour"), F.lit(None).cast("timestamp").alias("req_hour")).unionByName(
-        request_hours.select("level", F.unix_seconds("req_hour").alias("t"), F.lit(None).cast("timestamp").alias("report_hour"), "req_hour")
+    valid = level.isNotNull() & F.length(ref).between(1, 18) & (F.translate(ref, "0123456789", "") == F.lit(""))
+    return requests.select(
+        "request_id", "requested_at", "route", valid.alias("valid"), F.when(valid, level).alias("level"), F.when(valid, ref.cast("long")).alias("customer_id")
     )
-    w = Window.partitionBy("level").orderBy(F.col("t"), F.col("report_hour").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    served = (
-        marks.withColumn("served_hour", F.last("report_hour", ignorenulls=True).over(w))
-        .where(F.col("req_hour").isNotNull())
-        .select("level", "req_hour", "served_hour")
+
+
+def answer_requests(requests: DataFrame, stored: DataFrame, published: DataFrame) -> DataFrame:
+    """Answer each request of `checked_requests` from the newest report hour published for its level before it.
+
+    ``stored`` holds the report rows and ``published`` one row per ``hour_start``
+    with ``published_at``, a moment of the hour that follows. So a request can
+    be answered from what its own hour published, if that was early enough, or
+    else from the newest hour before. Both are found for each level and hour of
+    day, in rows that grow with the time span and not with traffic; the
+    requests and the responses are then joined on keys.
+    """
+    jsons = sv.report_json(stored).select("level", F.col("hour_start").alias("served_hour"), "customer_id", "json")
+    hours = stored.select("level", "hour_start").distinct().join(published, "hour_start")
+    requests = requests.withColumn("slot", hour_start("requested_at"))
+    asked = requests.where("valid").select("level", "slot").distinct()
+    slots = (
+        hours.select("level", hour_start("published_at").alias("slot"), "hour_start", "published_at")
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy("level", "slot")
+        .agg(F.max("hour_start").alias("own_hour"), F.max("published_at").alias("published_at"))
     )
-    answered = req.join(served, ["level", "req_hour"], "left").join(jsons, ["level", "served_hour", "customer_id"], "left")
-    return answered.select(
-        "request_id",
-        F.when(F.col("valid"), F.lit("ok")).otherwise(F.lit("invalid")).alias("status"),
-        "customer_id",
-        F.when(F.col("valid"), F.col("served_hour")).alias("served_hour"),
-        F.when(F.col("valid"), sv.envelope(F.col("json"))).alias("body"),
+    earlier = Window.partitionBy("level").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumn("earlier_hour", F.last("own_hour", ignorenulls=True).over(earlier))
+    served = F.when(F.col("published_at") <= F.col("requested_at"), F.col("own_hour")).otherwise(F.col("earlier_hour"))
+    return (
+        requests.join(slots, ["level", "slot"], "left")
+        .withColumn("served_hour", served)
+        .join(jsons, ["level", "served_hour", "customer_id"], "left")
+        .select(
+            "request_id", F.when(F.col("valid"), "ok").otherwise("invalid").alias("status"), "customer_id", "served_hour",
+            F.when(F.col("valid"), sv.envelope(F.col("json"))).alias("body"),
+        )
     )
 
 
+def report_lookup_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every lookup request from the newest hour published before it; an hour is published at its end."""
+    p = EmissionPipeline(spark, base_dir)
+    reports = p.reports
+    published = reports.select("hour_start").distinct().withColumn("published_at", add_seconds("hour_start", 3600))
+    return answer_requests(checked_requests(p.table("api_requests")), reports, published)
+
+
 # --- reference SQL --------------------------------------------------------------------------------
 
 _CORE = (CATALOG_CTES, READING_CTES, EMISSION_CTES)
