@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.config import LEVEL_BY_ROUTE, SUCCESS_MESSAGE, TOPIC_BY_LEVEL
 from stackwatch.functions import epoch_seconds, utc_date
+from stackwatch.sources.sinks import SENDING
 
 EMISSIONS = ["so2_emission", "nox_emission", "tdc_emission"]
 
@@ -145,6 +146,23 @@ def report_messages(jsons: DataFrame) -> DataFrame:
     )
 
 
+def reports_of_messages(messages: DataFrame) -> DataFrame:
+    """The combined report table from messages as sent (``topic``, ``key``, ``value``, ``headers``).
+
+    The inverse of `report_messages`: one row per object in ``value``. Of several
+    messages with the same topic and key the one sent last counts, once.
+    """
+    level = F.create_map(*[F.lit(x) for name, topic in TOPIC_BY_LEVEL for x in (topic, name)])
+    sending = F.try_element_at(F.filter("headers", lambda h: h["key"] == SENDING), F.lit(1))["value"].cast("string").cast("long")
+    newest = messages.groupBy("topic", "key").agg(F.max_by("value", F.coalesce(sending, F.lit(0))).alias("value"))
+    fields = ["device_no: string", "branch_factory: string", "customer_id: bigint", *[f"{c}: double" for c in EMISSIONS]]
+    return newest.select(
+        level[F.col("topic")].alias("level"),
+        F.substring_index("key", "/", 1).cast("timestamp").alias("hour_start"),
+        F.explode(F.from_json("value", f"array<struct<{', '.join(fields)}>>")).alias("r"),
+    ).select("level", "hour_start", "r.customer_id", "r.branch_factory", "r.device_no", *[f"r.{c}" for c in EMISSIONS])
+
+
 def level_of_route(route) -> F.Column:
     out = None
     for r, level in LEVEL_BY_ROUTE:

@@ -113,14 +113,29 @@ def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", options
 
     Files are partitioned by hour and replaced like a snapshot's, those of
     ``hours`` too if they have no message any more (see `write_snapshot`); read
-    them with `read_snapshot` and ``MESSAGE_SCHEMA``. Any other format (for example
-    ``kafka`` with its connector on the class path) gets the rows as they are;
-    consumers deduplicate on (topic, key).
+    them with `read_snapshot` and ``MESSAGE_SCHEMA``. For any other format see
+    `send_messages`.
     """
     if fmt == "parquet":
         write_snapshot(messages, path, hours)
     else:
-        messages.select("topic", "key", "value").write.format(fmt).options(**{"path": path, **(options or {})}).save()
+        send_messages(messages, fmt, {"path": path, **(options or {})})
+
+
+#: Header of a sent message that holds the number of its sending.
+SENDING = "sending"
+SENT_SCHEMA = "topic string, key string, value string, headers array<struct<key: string, value: binary>>"
+
+
+def send_messages(messages: DataFrame, fmt: str, options: dict | None = None, sending: int = 0) -> None:
+    """Append messages to any sink that Spark can write to, such as ``kafka`` with its connector on the class path.
+
+    A header numbers the sendings, so a consumer can tell which of several
+    messages with the same topic and key is the newest, in whatever order they
+    arrive; a message sent again after a failure has its old number.
+    """
+    header = F.struct(F.lit(SENDING).alias("key"), F.lit(str(sending)).cast("binary").alias("value"))
+    messages.select("topic", "key", "value", F.array(header).alias("headers")).write.format(fmt).mode("append").options(**(options or {})).save()
 
 
 #: Columns of the day-partitioned readings table.

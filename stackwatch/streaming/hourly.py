@@ -105,9 +105,10 @@ class HourlyStream:
 
     ``outputs`` names what is written for each closed hour; messages are made
     from the stored reports, so they need no mention of those.
-    Messages are kept in Parquet files under ``root`` and also go to the sink
-    named by ``message_format`` and ``message_options``, if that is another one
-    (see `sinks.write_messages`).
+    Messages are kept under ``root`` and, if ``message_format`` names a sink,
+    also sent there with ``message_options`` (see `sinks.send_messages`), after
+    the hour's reports are stored. A batch that failed on the way is repeated,
+    so every message arrives at least once.
     """
 
     def __init__(
@@ -116,7 +117,7 @@ class HourlyStream:
         catalog_dir: str,
         root: str,
         cfg: EmissionConfig = DEFAULT,
-        message_format: str = "parquet",
+        message_format: str | None = None,
         message_options: dict | None = None,
         outputs: tuple[str, ...] = HOUR_OUTPUTS,
     ):
@@ -196,8 +197,8 @@ class HourlyStream:
         if "messages" in self.outputs:
             messages = sv.report_messages(sv.report_json(stored))
             self._write_closing(messages, lay.messages, labels, closing)
-            if self.message_format != "parquet":
-                sinks.write_messages(messages, lay.messages, self.message_format, self.message_options)
+            if self.message_format:
+                sinks.send_messages(messages, self.message_format, self.message_options, closing)
 
     def _write_closing(self, rows: DataFrame, path: str, labels: list[str], closing: int) -> None:
         """Write what one closing gives for its hours, with a marker row for each hour; the newest closing of an hour counts."""
@@ -237,11 +238,12 @@ def close_open_hours(job: HourlyStream) -> None:
         job.write_hours(sorted(job._state(last)[0]), 2 * last + 1)
 
 
-def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = HOUR_OUTPUTS, n_files: int = 4) -> str:
+def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = HOUR_OUTPUTS, n_files: int = 4, **sink) -> str:
     """Run the stream over the stored raw readings of ``base_dir`` and return the folder of its outputs.
 
     The rows are laid out in files by ranges of store time, half of which one
     run of the query takes; a second run goes on from the saved progress.
+    ``sink`` names where messages go, see `HourlyStream`.
     """
     root = run_folder(spark, "stream")
     raw = spark.read.schema(schemas.EXCEED_CELLS).parquet(table_path(base_dir, "exceed_cells"))
@@ -251,7 +253,7 @@ def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = HOUR_O
         part = part + F.coalesce((F.unix_micros("write_ts") > cut).cast("int"), F.lit(0))
     raw.withColumn("part", part).write.partitionBy("part").parquet(f"{root}/source")
     for parts in ("[0-1]", "*"):
-        job = HourlyStream(spark, base_dir, f"{root}/job", outputs=outputs)
+        job = HourlyStream(spark, base_dir, f"{root}/job", outputs=outputs, **sink)
         job.start(raw_file_stream(spark, f"{root}/source/part={parts}", 64)).awaitTermination()
     close_open_hours(job)
     return f"{root}/job"
@@ -320,6 +322,15 @@ def stream_factory_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_messages(spark, replay(spark, base_dir, ("messages",)))
 
 
+def report_message_feed(spark: SparkSession, base_dir: str, sink_path: str | None = None, sink_format: str = "json") -> DataFrame:
+    """The three reports, rebuilt by a consumer of the stream's messages from what arrived in the sink."""
+    path = sink_path or run_folder(spark, "message-sink")
+    replay(spark, base_dir, ("messages",), message_format=sink_format, message_options={"path": path})
+    if not sinks._exists(spark, path):
+        return sv.reports_of_messages(spark.createDataFrame([], sinks.SENT_SCHEMA))
+    return sv.reports_of_messages(spark.read.schema(sinks.SENT_SCHEMA).format(sink_format).load(path))
+
+
 def stream_customer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Concentration-limit alerts raised as each hour closes."""
     return stream_alerts(spark, replay(spark, base_dir, ("alerts",)))
@@ -347,6 +358,7 @@ _COUNTED = (CATALOG_CTES, COUNTED_READING_CTES, EMISSION_CTES)
 
 HOURLY_STREAM_SQL = with_ctes(*_COUNTED, select="SELECT * FROM means")
 HOURLY_STREAM_REPORTS_SQL = with_ctes(*_COUNTED, select="SELECT * FROM reports")
+REPORT_MESSAGE_FEED_SQL = HOURLY_STREAM_REPORTS_SQL
 STREAM_FACTORY_MESSAGES_SQL = with_ctes(*_COUNTED, JSON_CTES, select=MESSAGE_SELECT)
 STREAM_CUSTOMER_ALERTS_SQL = with_ctes(
     *_COUNTED,

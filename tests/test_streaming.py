@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stackwatch import schemas
 from stackwatch.operators import readings as rd
+from stackwatch.operators import serving as sv
 from stackwatch.plans import report_jobs as pj
 from stackwatch.plans.pipeline import EmissionPipeline
 from stackwatch.sources import sinks
@@ -64,7 +65,7 @@ def test_files_out_of_order_lose_no_reading(spark, scratch):
     src, root = f"{scratch}/source", f"{scratch}/job"
     for k, part in enumerate(every.orderBy(F.desc("write_ts")).randomSplit([1.0] * 3, seed=3)):
         part.coalesce(1).write.parquet(f"{src}/{k}")
-        job = hourly.HourlyStream(spark, tables, root)
+        job = hourly.HourlyStream(spark, tables, root, message_format="json", message_options={"path": f"{scratch}/sink"})
         job.start(hourly.raw_file_stream(spark, src)).awaitTermination()
         if k == 1:
             hourly.close_open_hours(job)  # and yet more rows follow
@@ -75,6 +76,9 @@ def test_files_out_of_order_lose_no_reading(spark, scratch):
     plan = EmissionPipeline(spark, tables, decoded=counted)
     assert _rows(hourly.stream_means(spark, root)) == _rows(plan.means)
     assert _rows(hourly.stream_reports(spark, root)) == _rows(plan.reports)
+    sent = spark.read.schema(sinks.SENT_SCHEMA).json(f"{scratch}/sink")
+    assert sent.count() > sent.select("topic", "key").distinct().count()  # reopened hours are sent again
+    assert _rows(sv.reports_of_messages(sent.union(sent))) == _rows(plan.reports)
     usable = decoded.join(plan.usable_signal_ids, "signal_no", "left_semi").count()
     assert hourly.stream_late(spark, root).count() + counted.join(plan.usable_signal_ids, "signal_no", "left_semi").count() == usable
     assert _rows(hourly.stream_quarantine(spark, root)) == _rows(rd.reading_quarantine(every))
