@@ -202,38 +202,27 @@ def signal_flag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def unparsable_value_counts(spark: SparkSession, base_dir: str, n_examples: int = 5, buckets: int = 64) -> DataFrame:
     """Per signal with bad readings: missing and unparsable counts, with up to five examples.
 
-    Counts combine map-side. The examples are the smallest distinct bad texts:
-    each signal's distinct texts are split into hash buckets, the smallest few
-    of each bucket are kept, and only those (at most buckets x examples per
-    signal) are collected and sorted, so a signal full of junk never puts all
-    its texts in one list.
+    The readings are counted once per signal and different bad text. The examples
+    are the smallest of those texts: they are split into hash buckets, the
+    smallest few of each bucket are kept, and only those (at most buckets x
+    examples per signal) are collected and sorted, so a signal full of junk never
+    puts all its texts in one list.
     """
-    r = EmissionPipeline(spark, base_dir).readings
-    bad_text = F.when(F.col("val_text").isNotNull() & F.col("value").isNull(), F.col("val_text"))
-    counts = r.groupBy("signal_no").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count(F.when(F.col("val_text").isNull(), F.lit(1))).alias("n_missing"),
-        F.count(bad_text).alias("n_unparsable"),
-    )
-    texts = r.select("signal_no", bad_text.alias("bad")).where(F.col("bad").isNotNull()).distinct()
-    in_bucket = Window.partitionBy("signal_no", "bucket").orderBy("bad")
-    smallest = (
-        texts.withColumn("bucket", F.pmod(F.hash("bad"), F.lit(buckets)))
-        .withColumn("rank", F.row_number().over(in_bucket))
-        .where(F.col("rank") <= n_examples)
-        .groupBy("signal_no")
-        .agg(F.slice(F.array_sort(F.collect_list("bad")), 1, n_examples).alias("examples"))
-    )
+    missing = F.col("val_text").isNull()
+    bad = F.when(~missing & F.col("value").isNull(), F.col("val_text"))
+    texts = EmissionPipeline(spark, base_dir).readings.groupBy("signal_no", missing.alias("missing"), bad.alias("bad")).agg(F.count(F.lit(1)).alias("n"))
+    in_bucket = Window.partitionBy("signal_no", F.pmod(F.hash("bad"), F.lit(buckets))).orderBy(F.asc_nulls_last("bad"))
+    count_of = lambda kind: F.sum(F.when(kind, F.col("n")).otherwise(0))
     return (
-        counts.where((F.col("n_missing") > 0) | (F.col("n_unparsable") > 0))
-        .join(smallest, "signal_no", "left")
-        .select(
-            "signal_no",
-            "n_readings",
-            "n_missing",
-            "n_unparsable",
-            F.coalesce("examples", F.array().cast("array<string>")).alias("examples"),
+        texts.withColumn("rank", F.row_number().over(in_bucket))
+        .groupBy("signal_no")
+        .agg(
+            F.sum("n").alias("n_readings"),
+            count_of(F.col("missing")).alias("n_missing"),
+            count_of(F.col("bad").isNotNull()).alias("n_unparsable"),
+            F.slice(F.array_sort(F.collect_list(F.when(F.col("rank") <= n_examples, F.col("bad")))), 1, n_examples).alias("examples"),
         )
+        .where("n_missing > 0 or n_unparsable > 0")
     )
 
 

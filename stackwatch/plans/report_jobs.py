@@ -304,8 +304,18 @@ def newest_reports(spark: SparkSession, base_dir: str, levels=("device", "branch
     return out
 
 
-def _lookup(spark: SparkSession, base_dir: str, level: str, customer_id) -> DataFrame:
-    report = newest_reports(spark, base_dir, levels=(level,))[level]
+def newest_stored_report(spark: SparkSession, stored: str, level: str) -> DataFrame:
+    """Rows of the newest stored hour of a level that has any, from the snapshot tables under ``stored``."""
+    path, schema = f"{stored}/{level}", _schema_of(_LEVEL_SCHEMAS[level])
+    for label in sorted(sinks.stored_hours(spark, path), reverse=True):
+        rows = sinks.read_snapshot(spark, path, schema, [label])
+        if not rows.isEmpty():
+            return rows
+    return spark.createDataFrame([], schema)
+
+
+def _lookup(spark: SparkSession, base_dir: str, level: str, customer_id: int | None, stored: str | None) -> DataFrame:
+    report = newest_stored_report(spark, stored, level) if stored else newest_reports(spark, base_dir, levels=(level,))[level]
     if customer_id is None:
         customer_id = _default_customer(report)
     if customer_id is None:
@@ -313,19 +323,24 @@ def _lookup(spark: SparkSession, base_dir: str, level: str, customer_id) -> Data
     return report.where(F.col("customer_id") == F.lit(int(customer_id)))
 
 
-def lookup_device_report(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
-    """One customer's device rows of the newest hour (default: the smallest customer then)."""
-    return _lookup(spark, base_dir, "device", customer_id)
+def lookup_device_report(spark: SparkSession, base_dir: str, customer_id: int | None = None, stored: str | None = None) -> DataFrame:
+    """One customer's device rows of the newest hour (default: the smallest customer then).
+
+    With ``stored``, the folder of the hourly run's snapshot tables, one hour's
+    partition is read and nothing is computed; without it the newest hour is
+    computed from the readings. So do the other two lookups.
+    """
+    return _lookup(spark, base_dir, "device", customer_id, stored)
 
 
-def lookup_branch_report(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
+def lookup_branch_report(spark: SparkSession, base_dir: str, customer_id: int | None = None, stored: str | None = None) -> DataFrame:
     """One customer's branch rows of the newest hour."""
-    return _lookup(spark, base_dir, "branch", customer_id)
+    return _lookup(spark, base_dir, "branch", customer_id, stored)
 
 
-def lookup_factory_report(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
+def lookup_factory_report(spark: SparkSession, base_dir: str, customer_id: int | None = None, stored: str | None = None) -> DataFrame:
     """One customer's factory row of the newest hour."""
-    return _lookup(spark, base_dir, "factory", customer_id)
+    return _lookup(spark, base_dir, "factory", customer_id, stored)
 
 
 def report_json(spark: SparkSession, base_dir: str) -> DataFrame:

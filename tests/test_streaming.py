@@ -88,6 +88,9 @@ def test_rerun_without_branches_clears_their_rows(spark, scratch):
     tables = g.write_tables(spark, f"{scratch}/tables")
     first = pj.hourly_emission_run(spark, tables, output=f"{scratch}/run")
     assert first.where("level = 'branch'").count() > 0
+    for level in ("device", "branch", "factory"):  # served from the stored hour: there is no folder of tables to compute it from
+        served = getattr(pj, f"lookup_{level}_report")(spark, f"{scratch}/none", 1, stored=f"{scratch}/run/snapshots")
+        assert _rows(served) == _rows(first.where((F.col("level") == level) & (F.col("customer_id") == 1)).select(*served.columns)) != []
     devices = spark.read.parquet(f"{tables}/monitor_devices.parquet").withColumn("branch_factory", F.lit(None).cast("string"))
     other = f"{scratch}/other"
     devices.write.parquet(f"{other}/monitor_devices.parquet")
