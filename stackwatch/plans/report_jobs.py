@@ -110,15 +110,13 @@ def hour_labels(first: datetime, n: int) -> list[str]:
     return [(first.astimezone(timezone.utc) + timedelta(hours=k)).strftime("%Y-%m-%dT%H") for k in range(n)]
 
 
-def store_reports(
-    spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None, whole_history: bool = False
-) -> DataFrame:
-    """Write the three levels to their snapshot tables and return what was stored.
+def write_reports(spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None, whole_history: bool = False) -> None:
+    """Write the three levels to their snapshot tables.
 
     The combined report frame is persisted for the three writes, so the readings
     are read and shuffled once. ``hours`` are the labels of the hours that
     ``reports`` was computed for: they are replaced at every level, also where no
-    row is left, and only they are read back. Without it the hours present in
+    row is left. Without it the hours present in
     ``reports`` are replaced, or with ``whole_history`` every hour stored before.
     """
     reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,6 +127,11 @@ def store_reports(
             sinks.write_snapshot(frame, path, sinks.stored_hours(spark, path) if whole_history else hours)
     finally:
         reports.unpersist()
+
+
+def store_reports(spark: SparkSession, reports: DataFrame, root: str, hours: list[str] | None = None, whole_history: bool = False) -> DataFrame:
+    """`write_reports`, and return what was stored: of ``hours``, or of all hours without them."""
+    write_reports(spark, reports, root, hours, whole_history)
     return read_stored_reports(spark, root, hours)
 
 

@@ -83,17 +83,17 @@ def stored_hours(spark: SparkSession, path: str) -> list[str]:
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, hours: list[str] | None = None) -> DataFrame | None:
     """Read a snapshot table back with its schema; None when nothing was ever written.
 
-    ``hours`` (labels 'YYYY-MM-DDTHH') restricts the read to those partitions.
+    With ``hours`` (labels 'YYYY-MM-DDTHH') only those partitions are listed and
+    read, so the cost doesn't grow with the hours stored before.
     """
     if not _exists(spark, path):
         return None
     full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(HOUR_PARTITION, T.StringType())])
-    df = spark.read.schema(full).parquet(path).where(~F.coalesce(MARKER, F.lit(False)))
-    if hours is not None and len(hours) <= 24:
-        df = df.where(F.col(HOUR_PARTITION).isin(hours))
-    elif hours is not None:
-        df = among_hours(df, HOUR_PARTITION, hours)
-    return df.drop(HOUR_PARTITION, MARKER)
+    paths = [path] if hours is None else [p for h in hours if _exists(spark, p := f"{path}/{HOUR_PARTITION}={h}")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).option("basePath", path).parquet(*paths)
+    return df.where(~F.coalesce(MARKER, F.lit(False))).drop(HOUR_PARTITION, MARKER)
 
 
 MESSAGE_SCHEMA = T.StructType(

@@ -47,7 +47,7 @@ from stackwatch.operators import readings as rd
 from stackwatch.operators import serving as sv
 from stackwatch.plans.analytics_jobs import exceedances
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
-from stackwatch.plans.report_jobs import JSON_CTES, MESSAGE_SELECT, read_stored_reports, store_reports
+from stackwatch.plans.report_jobs import JSON_CTES, MESSAGE_SELECT, read_stored_reports, write_reports
 from stackwatch.session import run_folder
 from stackwatch.sources import sinks
 from stackwatch.sources.sinks import hour_label
@@ -193,9 +193,9 @@ class HourlyStream:
         if "alerts" in self.outputs:
             self._write_closing(exceedances(p.shared_means, dict(self.cfg.limits)), lay.alerts, labels, closing)
         if {"reports", "messages"} & set(self.outputs):
-            stored = store_reports(spark, p.reports, lay.snapshots, labels)
+            write_reports(spark, p.reports, lay.snapshots, labels)
         if "messages" in self.outputs:
-            messages = sv.report_messages(sv.report_json(stored))
+            messages = sv.report_messages(sv.report_json(read_stored_reports(spark, lay.snapshots, labels)))
             self._write_closing(messages, lay.messages, labels, closing)
             if self.message_format:
                 sinks.send_messages(messages, self.message_format, self.message_options, closing)
