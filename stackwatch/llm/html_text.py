@@ -131,8 +131,8 @@ def main_text(html: str) -> str:
     highest sum of densities is the main one. The lowest density on the way from
     the body to it is the threshold: other parts are kept if their density
     reaches it. Headings are short by nature, so they are kept unless they are
-    links. Where a page marks its articles, only those and its title are
-    considered.
+    links. Of elements with equal sums, one that the page calls its article or main
+    part comes first; of the headings outside such a part only the title is kept.
     """
     page = Page(html)
     n = len(page.names)
@@ -173,30 +173,31 @@ def main_text(html: str) -> str:
     for i, text in page.texts:  # text that stands directly in an element is a child without tags
         sums[i] += len(text.strip()) if text and not in_link[i] else 0
 
-    # Each element's best descendant, or itself, from the leaves up; the outer one wins a tie.
+    # Each element's best descendant, or itself, from the leaves up; an article wins a tie, else the outer one.
     fits = [not d and chars[i] > 0 and name not in INLINE and name not in LEAF_BLOCKS for i, (d, name) in enumerate(zip(page.dropped, page.names))]
-    marked = any(ok and name in MAIN_PARTS for ok, name in zip(fits, page.names))
-    headings = {"h1"} if marked else HEADINGS
-    if marked:
-        fits = [ok and name in MAIN_PARTS for ok, name in zip(fits, page.names)]
+    rank = lambda i: (sums[i], page.names[i] in MAIN_PARTS)
     best = [i if ok else -1 for i, ok in enumerate(fits)]
     for i in range(n - 1, 0, -1):
         up = page.parents[i]
-        if best[i] >= 0 and (best[up] < 0 or sums[best[i]] > sums[best[up]]):
+        if best[i] >= 0 and (best[up] < 0 or rank(best[i]) > rank(best[up])):
             best[up] = best[i]
-    threshold, step = densities[best[0]], best[0]
+    threshold, step, part = densities[best[0]], best[0], 0
     while step:
+        if page.names[step] in MAIN_PARTS:
+            part = step
         if page.names[step] != "html":
             threshold = min(threshold, densities[step])
         step = page.parents[step]
 
-    chosen, reached = [False] * n, [True] * n
+    chosen, reached, inside = [False] * n, [True] * n, [part == 0] * n
     for i in range(n):
         up, name = page.parents[i], page.names[i]
         if i:
             reached[i] = reached[up] and (densities[i] >= threshold or name in ("html", "body"))
-            chosen[i] = chosen[i] or chosen[up] or (reached[up] and name in headings and 2 * link_chars[i] < chars[i])
-        if reached[i] and not page.dropped[i] and (best[i] >= 0 or not marked):
+            inside[i] = inside[up] or i == part
+            heading = name in HEADINGS if inside[i] else name == "h1"
+            chosen[i] = chosen[i] or chosen[up] or (reached[up] and heading and 2 * link_chars[i] < chars[i])
+        if reached[i] and not page.dropped[i]:
             chosen[best[i] if best[i] >= 0 else i] = True
     parts = [" " if text is None else text for i, text in page.texts if text is None or (chosen[i] and not page.dropped[i])]
     return " ".join("".join(parts).split())
