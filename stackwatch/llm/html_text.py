@@ -25,12 +25,20 @@ BOILERPLATE = frozenset(
 )
 #: Roles of menus, headers, footers, sidebars, forms and notices.
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
-#: Words in a class or id that mark such parts, adverts and reader comments.
-BOILERPLATE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header masthead
-    menu menus modal nav navbar navigation newsletter notice notices popup promo promotion related respond reply replies share sharing sidebar signup
-    social sponsor sponsored subscribe subscription toolbar widget""".split()
+#: Words for where a part of a page stands; a class or id of them, such as ``site-header``, marks that part.
+PLACE_WORDS = frozenset("banner breadcrumb breadcrumbs footer header masthead menu menus modal nav navbar navigation sidebar toolbar widget widgets".split())
+#: Words for texts that aren't the page's own: adverts, notices, reader comments and links to share or to read on.
+ASIDE_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr newsletter notice notices popup promo promotion
+    related respond reply replies share sharing signup social sponsor sponsored subscribe subscription""".split()
 )
+#: Words that may stand beside those in the name of such a part; with any other word, as in ``has-sidebar``, the name says something else.
+PLAIN_WORDS = frozenset(
+    """site main global top bottom left right upper lower primary secondary sub mobile desktop area section container wrapper wrap box block bar inner outer
+    list item items links buttons icons slot unit x""".split()
+)
+#: Words for what the texts of `ASIDE_WORDS` belong to.
+OWNER_WORDS = frozenset("post posts article articles entry entries page story stories blog user reader media google form thread".split())
 #: Elements that hold a single block of text; the main part of a page is an element around them.
 LEAF_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd td th caption figcaption summary legend".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -48,13 +56,22 @@ _ENDS_PARAGRAPH = frozenset(
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _MARKER = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
+PLACE, ASIDE = 1, 2
+
+
+def name_mark(name: str) -> int:
+    """Whether a class or id as a whole names a `PLACE` or an `ASIDE` apart from the main text; 0 if neither."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) - {""}
+    if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS | PLAIN_WORDS | OWNER_WORDS:
+        return ASIDE
+    return PLACE if words & PLACE_WORDS and words <= PLACE_WORDS | PLAIN_WORDS else 0
 
 
 class Page:
-    """The elements of a page in order: name, parent and whether they are boilerplate, and the pieces of text between them."""
+    """The elements of a page in order: name, parent, whether they are boilerplate and what their class says, and the pieces of text between them."""
 
     def __init__(self, html: str):
-        self.names, self.parents, self.dropped = ["#page"], [0], [False]
+        self.names, self.parents, self.dropped, self.marks = ["#page"], [0], [False], [0]
         #: (element, text); a text of None is the border of a block.
         self.texts: list[tuple[int, str | None]] = []
         self._parse(html)
@@ -91,15 +108,19 @@ class Page:
                 stack.pop()
 
     def _open(self, name: str, attributes: str, stack: list[int]) -> None:
-        dropped = self.dropped[stack[-1]] or name in BOILERPLATE
+        dropped, mark = self.dropped[stack[-1]] or name in BOILERPLATE, 0
         if attributes and not dropped and name not in ("html", "body"):
             for kind, *values in _MARKER.findall(attributes):
-                words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(values)).lower()))
-                dropped |= bool(words & (BOILERPLATE_ROLES if kind.lower() == "role" else BOILERPLATE_WORDS))
+                given = "".join(values).split()
+                if kind.lower() == "role":
+                    dropped |= not BOILERPLATE_ROLES.isdisjoint(map(str.lower, given))
+                else:
+                    mark = max([mark, *map(name_mark, given)])
             dropped |= bool(_HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)))
         self.names.append(name)
         self.parents.append(stack[-1])
         self.dropped.append(dropped)
+        self.marks.append(mark)
         stack.append(len(self.names) - 1)
 
     def _close_before(self, name: str, stack: list[int]) -> None:
@@ -120,42 +141,26 @@ class Page:
             del stack[cut:]
 
 
-def main_text(html: str) -> str:
-    """The main text of a page: white space as single spaces, blocks joined by a space.
-
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are known by their elements, roles and class words and
-    left out. Among the rest each element gets its composite density: characters
-    per tag, lowered by the share of its characters and tags that are links;
-    tags that only format text don't count. The element whose children have the
-    highest sum of densities is the main one. The lowest density on the way from
-    the body to it is the threshold: other parts are kept if their density
-    reaches it. Headings are short by nature, so they are kept unless they are
-    links. Of elements with equal sums, one that the page calls its article or main
-    part comes first; of the headings outside such a part only the title is kept.
-    """
-    page = Page(html)
+def weigh(page: Page, dropped: list[bool]) -> tuple[list[int], list[int], list[float], list[float]]:
+    """For each element, without the dropped ones: characters, those in links, composite density, and the sum of its children's densities."""
     n = len(page.names)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
     for i in range(1, n):
         in_link[i] = in_link[page.parents[i]] or page.names[i] == "a"
     for i, text in page.texts:
-        if text and not page.dropped[i]:
+        if text and not dropped[i]:
             size = len("".join(text.split()))
             chars[i] += size
             link_chars[i] += size * in_link[i]
     for i in range(n - 1, 0, -1):
-        if not page.dropped[i]:
+        if not dropped[i]:
             up = page.parents[i]
             chars[up] += chars[i]
             link_chars[up] += link_chars[i]
             tags[up] += tags[i] + (page.names[i] not in INLINE or in_link[i])
             link_tags[up] += link_tags[i] + in_link[i]
-    if not chars[0]:
-        return ""
-
-    body_share = link_chars[0] / chars[0]
+    body_share = link_chars[0] / max(1, chars[0])
 
     def density(i: int) -> float:
         c, t = chars[i], max(1, tags[i])
@@ -165,16 +170,84 @@ def main_text(html: str) -> str:
         base = log(c / max(1, c - link_chars[i]) * link_chars[i] + body_share * c + e)
         return c / t * log(max(c / lc * t / lt, 1.0) + 1e-9 + 1) / max(base, 1e-9)
 
-    densities = [0.0 if page.dropped[i] else density(i) for i in range(n)]
+    densities = [0.0 if dropped[i] else density(i) for i in range(n)]
     sums = [0.0] * n
     for i in range(1, n):
         if page.names[i] not in INLINE:
             sums[page.parents[i]] += densities[i]
     for i, text in page.texts:  # text that stands directly in an element is a child without tags
         sums[i] += len(text.strip()) if text and not in_link[i] else 0
+    return chars, link_chars, densities, sums
+
+
+def without(page: Page, *marks: int) -> list[bool]:
+    """Which elements are dropped if those with one of ``marks`` are, with all that is in them."""
+    dropped = page.dropped[:]
+    for i in range(1, len(dropped)):
+        dropped[i] = dropped[i] or dropped[page.parents[i]] or page.marks[i] in marks
+    return dropped
+
+
+def keep_densest_part(page: Page) -> None:
+    """Take the marks off elements that enclose the densest part of the page: their class speaks of the layout, not of their text.
+
+    Comments and other asides are many, and together they can outweigh a story.
+    So they keep their mark unless a single block in them is longer than all
+    that stands elsewhere.
+    """
+
+    def unmark(i: int, mark: int) -> None:
+        i = i if i in blocks else page.parents[i]
+        while i:
+            page.marks[i] = 0 if page.marks[i] == mark else page.marks[i]
+            i = page.parents[i]
+
+    # Elements with blocks of text in them, and the densest block of each.
+    blocks: dict[int, int] = {}
+    if PLACE in page.marks:
+        _, _, densities, sums = weigh(page, without(page, ASIDE))
+        for i in range(1, len(sums)):
+            up = page.parents[i]
+            if page.names[i] not in INLINE and densities[i] > (densities[blocks[up]] if up in blocks else 0):
+                blocks[up] = i
+        at = max(range(len(sums)), key=sums.__getitem__)
+        while at in blocks and 2 * densities[blocks[at]] > sums[at]:
+            at = blocks[at]
+        unmark(at, PLACE)
+    if ASIDE in page.marks:
+        left = weigh(page, without(page, PLACE, ASIDE))[0][0]
+        chars = weigh(page, without(page, PLACE))[0]
+        blocks = {page.parents[i]: i for i in range(1, len(chars)) if chars[i] and page.names[i] not in INLINE}
+        single = [i for i in range(1, len(chars)) if i not in blocks and page.names[i] not in INLINE]
+        longest = max(single, key=chars.__getitem__, default=0)
+        if chars[longest] > left:
+            unmark(longest, ASIDE)
+
+
+def main_text(html: str) -> str:
+    """The main text of a page: white space as single spaces, blocks joined by a space.
+
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
+    and reader comments are known by their elements, roles and class names and
+    left out, but none for its class alone if it encloses the densest part of the
+    page. Among the rest each element gets its composite density: characters
+    per tag, lowered by the share of its characters and tags that are links;
+    tags that only format text don't count. The element whose children have the
+    highest sum of densities is the main one. The lowest density on the way from
+    the body to it is the threshold: other parts are kept if their density
+    reaches it. Headings are short by nature, so they are kept unless they are
+    links. Of elements with equal sums, one that the page calls its article or main
+    part comes first; of the headings outside such a part only the title is kept.
+    """
+    page = Page(html)
+    keep_densest_part(page)
+    dropped, n = without(page, PLACE, ASIDE), len(page.names)
+    chars, link_chars, densities, sums = weigh(page, dropped)
+    if not chars[0]:
+        return ""
 
     # Each element's best descendant, or itself, from the leaves up; an article wins a tie, else the outer one.
-    fits = [not d and chars[i] > 0 and name not in INLINE and name not in LEAF_BLOCKS for i, (d, name) in enumerate(zip(page.dropped, page.names))]
+    fits = [not d and chars[i] > 0 and name not in INLINE and name not in LEAF_BLOCKS for i, (d, name) in enumerate(zip(dropped, page.names))]
     rank = lambda i: (sums[i], page.names[i] in MAIN_PARTS)
     best = [i if ok else -1 for i, ok in enumerate(fits)]
     for i in range(n - 1, 0, -1):
@@ -197,9 +270,9 @@ def main_text(html: str) -> str:
             inside[i] = inside[up] or i == part
             heading = name in HEADINGS if inside[i] else name == "h1"
             chosen[i] = chosen[i] or chosen[up] or (reached[up] and heading and 2 * link_chars[i] < chars[i])
-        if reached[i] and not page.dropped[i]:
+        if reached[i] and not dropped[i]:
             chosen[best[i] if best[i] >= 0 else i] = True
-    parts = [" " if text is None else text for i, text in page.texts if text is None or (chosen[i] and not page.dropped[i])]
+    parts = [" " if text is None else text for i, text in page.texts if text is None or (chosen[i] and not dropped[i])]
     return " ".join("".join(parts).split())
 
 
