@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     """
     content = F.xxhash64("text", "lang", "source", "n_chars").alias("content")
     groups = simhash_dedup.simhash_groups(docs.select("doc_id", "text", content), keep=("content",))
-    kept = groups.groupBy("component_id").agg(
+    kept = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")).alias("first"), F.count(F.lit(1)).alias("n")
     )
     kept = written(kept.select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content")), "kept-documents")

@@ -190,17 +190,18 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, colu
 def simhash_groups(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Every document with its ``fingerprint`` and ``component_id``, the smallest id it is linked to, over any number of links.
+    """Every document with its ``fingerprint``, its group's ``component`` and ``component_id``, the smallest id it is linked to, over any number of links.
 
     Two documents are linked if their fingerprints differ in at most
     ``max_distance`` bits. Columns named in ``keep`` are carried along. Equal
     texts always share a group, and so do all texts without words. A null id
-    never names a group that has another one.
+    never names a group that has another one. ``component`` is a fingerprint of
+    the group and tells groups apart where ids are null or repeated.
     """
     prints = written(fingerprints(docs, text, shingle, (doc_id, *keep)), "fingerprints")
     groups = connected_components(close_fingerprints(prints, max_distance))
     smallest = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("smallest"))
     named = smallest.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
     ids = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    print_ids = named.join(ids, "component").select(F.col("fingerprint").alias("_print"), "component_id")
+    print_ids = named.join(ids, "component").select(F.col("fingerprint").alias("_print"), "component", "component_id")
     return prints.join(print_ids, F.col("fingerprint") == F.col("_print")).drop("_print")

@@ -73,6 +73,15 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), F.col("words")).count() == 0
 
 
+def test_groups_without_ids_of_their_own_are_told_apart(spark):
+    rng = random.Random(6)
+    texts = [text(rng, "en", 80) for _ in range(6)]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip((None, None, None, 1, 1, 2), texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[3], (3, *rows[5][1:]), (None, *rows[4][1:])], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows))
+
+
 def test_pipeline(spark, scratch):
     rng = random.Random(5)
     rows = [(i, t, "en", f"s{i % 3}", len(t)) for i, t, good in quality_rows(rng, 300) if good]
