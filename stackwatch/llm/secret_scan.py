@@ -25,8 +25,14 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 3, "secret": 3, "token": 3, "credential": 3, "credentials": 3, "apikey": 3,
     "auth": 2, "bearer": 2, "private": 2, "access": 1, "api": 1, "key": 2, "encryption": 1, "signing": 1, "client": 1, "salt": 2,
 }
-#: Values that stand for a secret without being one.
-PLACEHOLDER = re.compile(r"(?i)(?:change_?me|example|placeholder|your[_-]|dummy|redacted|todo|none|null|true|false|undefined|xxx|\*\*\*|\.\.\.)")
+#: Values that stand for a secret without being one: such a word on its own or set apart by marks that random values don't use, and masked or shortened values.
+PLACEHOLDER = re.compile(
+    r"(?i)(?<![a-z0-9+/=])(?:change[_-]?(?:me|it)|example|placeholder|your|dummy|redacted|todo|none|null|true|false|undefined|x{3,})\d*(?![a-z0-9+/=])|\*\*\*|\.\.\."
+)
+#: Letters that no spoken word has: four consonants or vowels in a row, or no vowel at all.
+_UNSPOKEN = re.compile(r"[^aeiouyà-öø-ÿ]{4}|[aeiouyà-öø-ÿ]{4}|^[^aeiouyà-öø-ÿ]*$")
+_ONE_SOUND = re.compile("sch|[cpst]h|ck")
+_LETTERS = re.compile(r"[^\W\d_]+")
 #: Weight of the name and bits of the value from which a literal is reported.
 MIN_NAME, MIN_BITS = 3, 28
 
@@ -50,12 +56,29 @@ def name_weight(name: str) -> int:
     return sum(SENSITIVE.get(p, 0) for p in dict.fromkeys(parts))
 
 
+def is_spoken(letters: str) -> bool:
+    """Whether letters could be a word."""
+    return not _UNSPOKEN.search(_ONE_SOUND.sub("k", letters.lower()))
+
+
+def word_letters(value: str) -> int:
+    """How many characters of a value belong to words, as in ``user_password`` or ``getAuthToken``."""
+    n = 0
+    for run in _LETTERS.findall(value):
+        if run.islower() or run.isupper() or run.istitle():
+            n += len(run) if len(run) <= 3 or is_spoken(run) else 0
+        else:
+            n += sum(len(part) for part in _PART.findall(run) if len(part) > 2 and is_spoken(part))
+    return n
+
+
 def value_bits(value: str) -> float:
-    """Entropy of a value's characters times their number; 0 for placeholders and plain words."""
-    if len(value) < 8 or PLACEHOLDER.search(value) or re.search(r"\s|\$\{|^\$|%\(|\{\{", value) or not re.search(r"\d", value):
+    """Entropy of a value's characters times their number; 0 for placeholders. Without digits, the letters of words don't count."""
+    if len(value) < 8 or PLACEHOLDER.search(value) or re.search(r"\s|\$\{|^\$|%\(|\{\{", value):
         return 0.0
     n = len(value)
-    return -sum(c * log2(c / n) for c in map(value.count, set(value)))
+    bits = -sum(c * log2(c / n) for c in map(value.count, set(value)))
+    return bits if re.search(r"\d", value) else bits * (1 - word_letters(value) / n)
 
 
 def assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[str]]]:
