@@ -219,7 +219,7 @@ def search_index(index: DataFrame, phrases: DataFrame, slop: int = 0, per_pass:
     n_blocks = max(1, -(-phrases.count() // per_pass))
     found = []
     for k in range(n_blocks):
-        rows = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(n_blocks)) == k).collect()
+        rows = phrases.where(F.pmod(F.xxhash64("item_id", "phrase"), F.lit(n_blocks)) == k).collect()
         block = spark.sparkContext.broadcast(PhraseSet([bytes(r.phrase) for r in rows], [r.item_id for r in rows]))
         found.append(index.mapInArrow(searcher(block), schema))
     if n_blocks == 1:

@@ -135,6 +135,16 @@ def test_passages_match_a_plain_search(spark, per_pass):
     assert sorted((r.doc_id, r.n_words, r.n_hit, sorted(r["items"])) for r in got) == want
 
 
+def test_a_phrase_shared_by_many_items_is_spread_over_the_passes(spark, monkeypatch):
+    sizes, make = [], dc.PhraseSet.__init__
+    monkeypatch.setattr(dc.PhraseSet, "__init__", lambda self, phrases, items: sizes.append(len(phrases)) or make(self, phrases, items))
+    phrases = dc.windows(spark.createDataFrame([(i, "choose the right answer") for i in range(100)], "item_id long, text string"))
+    index = dc.positional_index(spark.createDataFrame([(1, "Now choose the right answer!")], "doc_id long, text string")).checkpoint()
+    [found] = dc.search_index(index, phrases, per_pass=25).collect()
+    assert sorted(found["items"]) == list(range(100)) and [tuple(h) for h in found.hits] == [(1, 5)]
+    assert sum(sizes) == 100 and max(sizes) <= 50
+
+
 def test_proximity_allows_words_in_between(spark):
     docs = spark.createDataFrame([(1, "red green blue"), (2, "red very green blue"), (3, "red a b c d green blue")], "doc_id long, text string")
     phrases = dc.windows(spark.createDataFrame([(1, "red green blue")], "item_id long, text string"))
