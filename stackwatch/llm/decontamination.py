@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stackwatch.llm.tables import written
 from stackwatch.llm.textbytes import ALPHANUMERIC, LOWER, Piece, find_words, hash_words, pieces
 
 #: Consecutive words of a test item that count as a leaked passage.
 WINDOW_WORDS = 10
 #: Phrases searched for in one pass over the index; their words take 8 bytes each on every executor.
 PHRASES_PER_PASS = 500_000
+#: Phrases that a task looks up together.
+PHRASES_AT_ONCE = 20_000
 #: Bytes of text in a segment of the index; a longer text is a segment of its own.
 SEGMENT_BYTES = 4 << 20
 
@@ -140,21 +143,23 @@ def search_segment(terms, ends, positions, first_words, phrases: PhraseSet, slop
     n = count[rarest]
     row = np.repeat(np.arange(len(alive)), n)
     within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-    start = positions[begins[at[rarest]][row] + within].astype(np.int64) - order[row, 0]
-    low, high = start + order[row, 0], start + order[row, 0]
+    low = high = positions[begins[at[rarest]][row] + within].astype(np.int64)
+    start = low - order[row, 0]
+    # A phrase may not run from one document into the next.
+    doc = np.searchsorted(first_words, low, side="right")
+    first, last = first_words[doc - 1], first_words[np.minimum(doc, len(first_words) - 1)] - 1
     for k in range(1, order.shape[1]):
         offset = order[row, k]
         needed = offset < phrases.lengths[alive[row]]
         term = at[phrases.terms[alive[row], offset]].astype(np.int64) << 32
-        place = start + offset
-        found = np.searchsorted(postings, term | np.maximum(place - slop, 0))
+        nearest, farthest = np.maximum(start + offset - slop, first), np.minimum(start + offset + slop, last)
+        found = np.searchsorted(postings, term | nearest)
         hit = postings[np.minimum(found, len(postings) - 1)]
-        ok = ~needed | ((found < len(postings)) & (hit <= (term | np.maximum(place + slop, 0))) & (place + slop >= 0))
+        ok = ~needed | ((found < len(postings)) & (nearest <= farthest) & (hit <= (term | np.maximum(farthest, 0))))
         word = np.where(needed, hit & 0xFFFFFFFF, low)
-        row, start, low, high = row[ok], start[ok], np.minimum(low, word)[ok], np.maximum(high, word)[ok]
-    # A phrase may not run from one document into the next.
-    ok = np.searchsorted(first_words, low, side="right") == np.searchsorted(first_words, high, side="right")
-    return alive[row[ok]], low[ok], high[ok] + 1
+        low, high = np.minimum(low, word), np.maximum(high, word)
+        row, start, low, high, first, last = (x[ok] for x in (row, start, low, high, first, last))
+    return alive[row], low, high + 1
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,20 +192,24 @@ def search_index(index: DataFrame, phrases: DataFrame, slop: int = 0, per_pass:
 
     def searcher(block):
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = block.value
+            parts = block.value
+            items_of = [item for part in parts for item in part.items]
             for batch in batches:
                 for i in range(batch.num_rows):
                     segment, ids, first, terms, ends, positions = (batch.column(k).slice(i, 1) for k in range(6))
                     first = first.flatten().to_numpy(zero_copy_only=False)
                     read = lambda column, kind: np.frombuffer(column[0].as_py(), kind)
-                    phrase, low, high = search_segment(read(terms, np.uint64), read(ends, np.uint32), read(positions, np.uint32), first, wanted, slop)
+                    lists = read(terms, np.uint64), read(ends, np.uint32), read(positions, np.uint32), first
+                    found = [search_segment(*lists, part, slop) for part in parts]
+                    phrase = np.concatenate([k * PHRASES_AT_ONCE + f[0] for k, f in enumerate(found)])
+                    low, high = (np.concatenate([f[k] for f in found]) for k in (1, 2))
                     n = len(first) - 1
                     doc = np.searchsorted(first, low, side="right") - 1
                     items, hits = [[] for _ in range(n)], [[] for _ in range(n)]
                     order = np.argsort(doc, kind="stable")
                     for part in np.split(order, np.flatnonzero(np.diff(doc[order])) + 1) if len(order) else ():
                         d = int(doc[part[0]])
-                        items[d] = list({wanted.items[p] for p in np.unique(phrase[part])} - {None})
+                        items[d] = list({items_of[p] for p in np.unique(phrase[part])} - {None})
                         a, b = _merged(low[part] - first[d], high[part] - first[d])
                         hits[d] = [{"start": int(x), "end": int(y)} for x, y in zip(a, b)]
                     yield pa.RecordBatch.from_arrays(
@@ -216,11 +225,13 @@ def search_index(index: DataFrame, phrases: DataFrame, slop: int = 0, per_pass:
     from pyspark.sql.pandas.types import to_arrow_type
 
     types = {"items": to_arrow_type(item_type)}
+    phrases = written(phrases, "phrases")
     n_blocks = max(1, -(-phrases.count() // per_pass))
     found = []
     for k in range(n_blocks):
         rows = phrases.where(F.pmod(F.xxhash64("item_id", "phrase"), F.lit(n_blocks)) == k).collect()
-        block = spark.sparkContext.broadcast(PhraseSet([bytes(r.phrase) for r in rows], [r.item_id for r in rows]))
+        slices = [rows[i : i + PHRASES_AT_ONCE] for i in range(0, max(1, len(rows)), PHRASES_AT_ONCE)]
+        block = spark.sparkContext.broadcast([PhraseSet([bytes(r.phrase) for r in part], [r.item_id for r in part]) for part in slices])
         found.append(index.mapInArrow(searcher(block), schema))
     if n_blocks == 1:
         return found[0].drop("segment", "row")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackwatch.llm import byte_pairs, centroids
 from stackwatch.llm import decontamination as dc
-from stackwatch.llm import embedding_dedup, html_text, license_scan, mixing, quality, secret_scan, simhash_dedup, url_filter
+from stackwatch.llm import embedding_dedup, html_text, license_scan, mixing, quality, secret_scan, simhash_dedup, target_resampling, url_filter
 from stackwatch.llm import language_id as lang
 from stackwatch.llm.tables import read_corpus, written
 
@@ -98,3 +101,37 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of each document and the near-duplicate group it belongs to."""
     groups = simhash_dedup.simhash_groups(read_corpus(spark, base_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, base_dir: str, k: int = 16, size: int = 64) -> DataFrame:
+    """Cluster of each vector of ``size`` components, how far it is from the centroid, and how tight the clusters are."""
+    vectors = read_corpus(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    assigned, found = centroids.cluster_vectors(vectors, k, size)
+    assigned = assigned.drop("embedding")
+    # One row for each cluster.
+    tightness = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    tightness = tightness.join(F.broadcast(tightness.agg(F.sum("cluster_inertia").alias("inertia"))))
+    digests = spark.createDataFrame([(i, centroids.centroid_digest(c)) for i, c in enumerate(found)], "cluster long, centroid_sha256 string")
+    return assigned.join(F.broadcast(tightness), "cluster").join(F.broadcast(digests), "cluster").select(
+        "vec_id", F.col("cluster").cast("int").alias("cluster"), "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Number of tokens of each document, with digests of the tokens and of the text that they decode to.
+
+    ``tokenizer`` is the path of a tokenizer file, by default ``byte_bpe_50k.json``
+    in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoded = byte_pairs.encode_texts(read_corpus(spark, base_dir, "documents").select("doc_id", "text"), definition).drop("text")
+    return byte_pairs.decode_tokens(encoded, definition).select(
+        "doc_id", F.floor(F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def target_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarter of the documents that is drawn for resembling the benchmark texts, in order, and the scores of all."""
+    drawn = target_resampling.resample_documents(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

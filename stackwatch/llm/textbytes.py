@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone.
 PIECE_BYTES = 1 << 20
+#: Bytes hashed at once.
+HASHED_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -53,8 +55,8 @@ class Piece:
 
 
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Cut a string column into pieces of about ``size`` bytes; a null has no bytes."""
-    column = column.fill_null("").cast(pa.large_string())
+    """Cut a string or binary column into pieces of about ``size`` bytes; a null has no bytes."""
+    column = column.fill_null("").cast(pa.large_binary())
     buffers = column.buffers()
     offsets = np.frombuffer(buffers[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(buffers[2], dtype=np.uint8) if len(column) and buffers[2] is not None and buffers[2].size else np.zeros(0, np.uint8)
@@ -92,9 +94,9 @@ def find_words(piece: Piece, table: np.ndarray) -> Words:
     return Words(at, np.flatnonzero(ends) + 1, np.searchsorted(at, piece.offsets))
 
 
-@lru_cache(maxsize=4)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(length, _MULTIPLIER, np.uint64), np.full(length, _INVERSE, np.uint64)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    up, down = np.full(HASHED_BYTES, _MULTIPLIER, np.uint64), np.full(HASHED_BYTES, _INVERSE, np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
@@ -111,8 +113,32 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
-    """A 64-bit hash of each word: a polynomial of its bytes, taken from running sums."""
-    up, down = _powers(max(PIECE_BYTES, 1 << len(data).bit_length()) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * down[words.starts])
+    """A 64-bit hash of each word: a polynomial of its bytes, taken from running sums.
+
+    The bytes are taken `HASHED_BYTES` at a time, cut between words; a longer
+    word is put together from its parts. So memory doesn't grow with the data,
+    and a word has the same hash wherever it stands.
+    """
+    up, down = _powers()
+    found, at = np.zeros(len(words.starts), np.uint64), 0
+    while at < len(found):
+        base = words.starts[at]
+        end = int(np.searchsorted(words.ends, base + HASHED_BYTES, side="right"))
+        if end == at:
+            found[at] = _hash_long_word(data[base : words.ends[at]])
+            at += 1
+            continue
+        part, starts, ends = data[base : words.ends[end - 1]], words.starts[at:end] - base, words.ends[at:end] - base
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_byte_values()[part] * up[: len(part)], out=sums[1:])
+        found[at:end] = (sums[ends] - sums[starts]) * down[starts]
+        at = end
+    return mix(found)
+
+
+def _hash_long_word(data: np.ndarray) -> int:
+    up, total = _powers()[0], 0
+    for at in range(0, len(data), HASHED_BYTES):
+        part = data[at : at + HASHED_BYTES]
+        total += int((_byte_values()[part] * up[: len(part)]).sum(dtype=np.uint64)) * pow(_MULTIPLIER, at, 1 << 64)
+    return total % (1 << 64)

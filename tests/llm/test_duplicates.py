@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from stackwatch.llm import decontamination as dc
-from stackwatch.llm import embedding_dedup, simhash_dedup
+from stackwatch.llm import embedding_dedup, simhash_dedup, textbytes
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew ÉCLAIR naïve x7".split()
 
@@ -153,6 +154,34 @@ def test_proximity_allows_words_in_between(spark):
     assert (found(0), found(1)) == ([1], [1, 2])
 
 
+def test_proximity_looks_only_inside_a_document(spark):
+    """The document before ends in a word of the phrase, close enough to be taken for it."""
+    docs = spark.createDataFrame([(1, "some green"), (2, "red green blue")], "doc_id long, text string").coalesce(1)
+    phrases = dc.windows(spark.createDataFrame([(1, "red green blue")], "item_id long, text string"))
+    found = dc.search_index(dc.positional_index(docs).checkpoint(), phrases, slop=2).where("size(hits) > 0").collect()
+    assert [(r.doc_id, [tuple(h) for h in r.hits]) for r in found] == [(2, [(0, 3)])]
+
+
+def test_words_have_the_same_hash_wherever_they_stand(monkeypatch):
+    """Also words longer than the stretch that is hashed at once; memory doesn't grow with the text."""
+    monkeypatch.setattr(textbytes, "HASHED_BYTES", 64)
+    textbytes._powers.cache_clear()
+    words = ["a", "bc", "x" * 63, "y" * 64, "z" * 200, "a", "bc", "z" * 199 + "y", "z" * 200]
+
+    def hashes(text):
+        [piece] = textbytes.pieces(pa.array([text]), 1 << 30)
+        return textbytes.hash_words(piece.data, textbytes.find_words(piece, textbytes.NOT_BLANK)).tolist()
+
+    together = hashes(" ".join(words))
+    assert together == [h for w in words for h in hashes(w)]
+    assert len(set(together)) == len(set(words))
+    monkeypatch.undo()
+    textbytes._powers.cache_clear()
+    assert hashes(" ".join(words)) == together
+    hashes("word " * (1 << 21))
+    assert sum(t.nbytes for t in textbytes._powers()) <= 16 * textbytes.HASHED_BYTES
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash_dedup.simhash_groups(docs).count() == 0
