@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 from math import e, log
@@ -41,6 +42,8 @@ PLAIN_WORDS = frozenset(
 OWNER_WORDS = frozenset("post posts article articles entry entries page story stories blog user reader media google form thread".split())
 #: Elements that hold a single block of text; the main part of a page is an element around them.
 LEAF_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd td th caption figcaption summary legend".split())
+#: Parts of a list or table; whether they are mostly links is judged for all of them together.
+LIST_ITEMS = frozenset("li dt dd tr td th thead tbody tfoot caption".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements by which a page itself names its main part.
 MAIN_PARTS = frozenset(("article", "main"))
@@ -53,7 +56,11 @@ _SCOPE = frozenset("ul ol dl table select body html div article section main".sp
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split()
 )
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+# A quote opens a value only right after the equals sign; other values run to the next white space.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?)*+)(?:>|\Z)""", re.S
+)
+_QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
 _MARKER = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
 PLACE, ASIDE = 1, 2
@@ -74,6 +81,8 @@ class Page:
         self.names, self.parents, self.dropped, self.marks = ["#page"], [0], [False], [0]
         #: (element, text); a text of None is the border of a block.
         self.texts: list[tuple[int, str | None]] = []
+        #: How many elements of each name are open while the page is read.
+        self._open_names: Counter[str] = Counter()
         self._parse(html)
 
     def _parse(self, html: str) -> None:
@@ -92,9 +101,8 @@ class Page:
             if name not in INLINE:
                 self.texts.append((stack[-1], None))
             if tag[1]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.names[stack[depth]] == name:
-                        del stack[depth:]
+                while self._open_names[name]:
+                    if self._end_last(stack) == name:
                         break
                 continue
             self._close_before(name, stack)
@@ -103,9 +111,14 @@ class Page:
                 close = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
                 self.texts.append((stack[-1], unescape(html[at : close.start() if close else len(html)])))
                 at = close.end() if close else len(html)
-                stack.pop()
+                self._end_last(stack)
             elif name in VOID:
-                stack.pop()
+                self._end_last(stack)
+
+    def _end_last(self, stack: list[int]) -> str:
+        name = self.names[stack.pop()]
+        self._open_names[name] -= 1
+        return name
 
     def _open(self, name: str, attributes: str, stack: list[int]) -> None:
         dropped, mark = self.dropped[stack[-1]] or name in BOILERPLATE, 0
@@ -116,29 +129,28 @@ class Page:
                     dropped |= not BOILERPLATE_ROLES.isdisjoint(map(str.lower, given))
                 else:
                     mark = max([mark, *map(name_mark, given)])
-            dropped |= bool(_HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)))
+            dropped |= bool(_HIDDEN.search(_QUOTED.sub("=", attributes)))
         self.names.append(name)
         self.parents.append(stack[-1])
         self.dropped.append(dropped)
         self.marks.append(mark)
         stack.append(len(self.names) - 1)
+        self._open_names[name] += 1
 
     def _close_before(self, name: str, stack: list[int]) -> None:
         """End open elements that the start of ``name`` ends without an end tag."""
         closed = _CLOSES.get(name, ())
         if name in _ENDS_PARAGRAPH:
             closed = {"p"}
-        elif not closed:
-            return
-        cut = None
+        cut, left = None, sum(self._open_names[c] for c in closed)
         for depth in range(len(stack) - 1, 0, -1):
             open_name = self.names[stack[depth]]
-            if open_name in closed:
-                cut = depth
-            elif open_name in _SCOPE:
+            if not left or open_name in _SCOPE:
                 break
-        if cut is not None:
-            del stack[cut:]
+            if open_name in closed:
+                cut, left = depth, left - 1
+        while cut is not None and len(stack) > cut:
+            self._end_last(stack)
 
 
 def weigh(page: Page, dropped: list[bool]) -> tuple[list[int], list[int], list[float], list[float]]:
@@ -224,6 +236,25 @@ def keep_densest_part(page: Page) -> None:
             unmark(longest, ASIDE)
 
 
+def whole_article(page: Page, densest: int, link_chars: list[int], chars: list[int]) -> int:
+    """The element that holds all of the text to which the densest part belongs.
+
+    That is the outermost article around it, or else the part that the page
+    calls its main one. On other pages it is the outermost element that has
+    paragraphs of its own beside the densest part, short of the body.
+    """
+    around, step = [], densest
+    while step and page.names[step] not in ("html", "body"):
+        around.append(step)
+        step = page.parents[step]
+    for name in ("article", "main"):
+        named = [i for i in around if page.names[i] == name]
+        if named:
+            return named[-1]
+    beside = {page.parents[i] for i, name in enumerate(page.names) if name in LEAF_BLOCKS and 2 * link_chars[i] < chars[i]}
+    return next((i for i in reversed(around) if i in beside), densest)
+
+
 def main_text(html: str) -> str:
     """The main text of a page: white space as single spaces, blocks joined by a space.
 
@@ -233,11 +264,14 @@ def main_text(html: str) -> str:
     page. Among the rest each element gets its composite density: characters
     per tag, lowered by the share of its characters and tags that are links;
     tags that only format text don't count. The element whose children have the
-    highest sum of densities is the main one. The lowest density on the way from
-    the body to it is the threshold: other parts are kept if their density
-    reaches it. Headings are short by nature, so they are kept unless they are
-    links. Of elements with equal sums, one that the page calls its article or main
-    part comes first; of the headings outside such a part only the title is kept.
+    highest sum of densities is the main one. All text of the article around it
+    belongs to it (see `whole_article`), short or long, but for lists and
+    paragraphs that are mostly links. The lowest density on the way from the body
+    to it is the threshold for the rest of the page: other parts are kept if
+    their density reaches it. Headings are short by nature, so they are kept
+    unless they are links. Of elements with equal sums, one that the page calls
+    its article or main part comes first; of the headings outside such a part
+    only the title is kept.
     """
     page = Page(html)
     keep_densest_part(page)
@@ -263,8 +297,15 @@ def main_text(html: str) -> str:
         step = page.parents[step]
 
     chosen, reached, inside = [False] * n, [True] * n, [part == 0] * n
+    article, belongs = whole_article(page, best[0], link_chars, chars), [False] * n
     for i in range(n):
         up, name = page.parents[i], page.names[i]
+        belongs[i] = i == article or belongs[up]
+        if belongs[i]:
+            # Links in a text or a list of texts stay.
+            links = name not in INLINE and name not in LIST_ITEMS and 2 * link_chars[i] > chars[i]
+            chosen[i] = i == article or (chosen[up] and not links and not (name == "article" and page.names[article] == "main"))
+            continue
         if i:
             reached[i] = reached[up] and (densities[i] >= threshold or name in ("html", "body"))
             inside[i] = inside[up] or i == part

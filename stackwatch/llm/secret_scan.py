@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import log2
 
@@ -77,7 +78,7 @@ def value_bits(value: str) -> float:
     if len(value) < 8 or PLACEHOLDER.search(value) or re.search(r"\s|\$\{|^\$|%\(|\{\{", value):
         return 0.0
     n = len(value)
-    bits = -sum(c * log2(c / n) for c in map(value.count, set(value)))
+    bits = -sum(c * log2(c / n) for c in Counter(value).values())
     return bits if re.search(r"\d", value) else bits * (1 - word_letters(value) / n)
 
 
@@ -87,10 +88,12 @@ def assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[str]]]
     Reads ``name = "value"``, ``name: value``, ``"name": "value"``, ``name := value``
     and joined values (``"a" + "b" + other``) line by line.
     """
-    found = []
-    for begin in sorted({text.rfind("\n", 0, m.start()) + 1 for m in _SIGN.finditer(text)}):
-        end = text.find("\n", begin)
-        tokens = [(m.lastgroup, m[0], m.start(), m.end()) for m in _TOKEN.finditer(text, begin, len(text) if end < 0 else end)]
+    found, end = [], -1
+    while sign := _SIGN.search(text, end + 1):
+        begin = text.rfind("\n", end + 1, sign.start()) + 1 or end + 1
+        end = text.find("\n", sign.start())
+        end = len(text) if end < 0 else end
+        tokens = [(m.lastgroup, m[0], m.start(), m.end()) for m in _TOKEN.finditer(text, begin, end)]
         for i in range(1, len(tokens) - 1):
             kind, name = tokens[i - 1][:2]
             name = name[1:-1] if kind == "string" else name
@@ -192,17 +195,22 @@ def spans_text(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
+def mask_spans(text: str, spans: list[tuple[int, int]], mask: str) -> str:
+    """The text with the places of ``spans``, sorted by start, replaced by ``mask``; overlapping ones are replaced once."""
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += text[at:start], mask
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every finding replaced by ``mask``; overlapping findings are replaced once."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"), F.lit(-1).cast("long").alias("last"))
-
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        kept = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        return F.struct(
-            F.when(fresh, F.concat(state["done"], kept, F.lit(mask))).otherwise(state["done"]).alias("done"),
-            F.greatest(state["at"], s["end"]).alias("at"), s["start"].alias("last"),
-        )
-
-    end = lambda state: F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.lit((1 << 31) - 1)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    """The text with every finding replaced by ``mask``; overlapping findings are replaced once. Null stays null."""
+
+    @F.arrow_udf(T.StringType())
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(texts, found)
+        return pa.array([mask_spans(t.as_py(), [(s["start"], s["end"]) for s in f.as_py()], mask) if t.is_valid and f.is_valid else t.as_py() for t, f in rows], pa.string())
+
+    return masked(text, spans)
