@@ -13,6 +13,8 @@ from stackwatch.session import work_root
 WEIGHTS = (1, 2, 3)
 #: No source may be used more often than this.
 MAX_REPEATS = 3
+#: Random offsets tried for each source.
+OFFSETS = 32
 #: Characters of a word: anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -83,9 +85,10 @@ def mix_sources(
     Every document of a source has the same expected number of copies, target
     over size. Within a source the expected copies are summed up document by
     document, shifted by one random offset of the source, and a document is used
-    once for each whole number that its stretch of the sum passes. Documents
-    stand in order of size, so what is taken is close to the target whatever the
-    sizes are. All documents are dealt to buckets, each summed by one task, so
+    once for each whole number that its stretch of the sum passes. Of several
+    offsets the one counts with which the source's taken size is nearest to its
+    target; that matters for sources of few documents. Documents stand in order
+    of size, so what is taken is close to the target whatever the sizes are. All documents are dealt to buckets, each summed by one task, so
     one source may hold most of the documents; the number of buckets grows with
     the square root of the number of documents. Sizes rise in one bucket and fall
     in the next, so there is no jump where a source's sum goes on.
@@ -97,37 +100,51 @@ def mix_sources(
     docs = docs.drop("mix_size", "mix_source_size", "mix_target", "mix_copies")
     n_buckets = max(1, ceil(sqrt(docs.count()) / 8))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith("map")])
-    rows = docs.withColumns({"_source": F.col(f"`{source}`"), "mix_size": size, "_hash": row_hash, "_bucket": F.pmod(row_hash, F.lit(n_buckets))})
-
-    buckets = rows.groupBy("_source", "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum("mix_size").alias("_size")).checkpoint()
-    targets = source_targets(buckets.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size")), weights, max_repeats)
-    earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    plan = (
-        buckets.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-        .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-        .select(
-            F.col("_source").alias("_s"), F.col("_bucket").alias("_b"), "_before", offset.alias("_offset"),
-            F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
-            F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("_expected"),
-        )
+    # The caller's columns stay together, so that none is mistaken for one of those below.
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    rows = docs.select(columns, F.col(f"`{source}`").alias("source"), size.alias("size"), row_hash.alias("hash"), F.pmod(row_hash, F.lit(n_buckets)).alias("bucket"))
+
+    buckets = rows.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).checkpoint()
+    targets = source_targets(buckets.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    plan = buckets.select("source", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    plan = _with_source(plan, targets.withColumn("expected", expected)).checkpoint()
+
+    tries = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(1 << 20)) / F.lit(float(1 << 20)) for k in range(OFFSETS)]
+    taken = _placed(rows.drop("document"), plan).groupBy("source").agg(
+        F.first("target").alias("wanted"), *[F.sum(_copies(offset) * F.col("size")).alias(f"taken_{k}") for k, offset in enumerate(tries)]
     )
-    # Whole copies are the same for all; only the rest of the expectation is summed up.
-    whole = F.floor("_expected")
-    rest = F.col("_expected") - whole
-    rising = F.when(F.col("_bucket") % 2 == 0, F.col("mix_size")).otherwise(-F.col("mix_size"))
-    in_bucket = F.row_number().over(Window.partitionBy("_bucket", "_source").orderBy(rising, "_hash"))
-    crossed = F.floor(F.col("_place") * rest + F.col("_offset")) - F.floor((F.col("_place") - 1) * rest + F.col("_offset"))
-    return (
-        rows.repartition("_bucket")
-        .withColumn("_row", in_bucket)
-        .join(plan, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
-        .withColumn("_place", F.col("_row") + F.col("_before"))
-        .withColumn("mix_copies", (whole + crossed).cast("int"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "mix_size", "mix_source_size", "mix_target", "mix_copies")
+    distances = F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("wanted")), offset.alias("offset")) for k, offset in enumerate(tries)])
+    plan = _with_source(plan, taken.select("source", F.array_min(distances)["offset"].alias("offset")))
+    return _placed(rows, plan).select(
+        "document.*", F.col("size").alias("mix_size"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
+        _copies(F.col("offset")).cast("int").alias("mix_copies"),
     )
 
 
+def _with_source(plan: DataFrame, sources: DataFrame) -> DataFrame:
+    """The columns of each row's source added to ``plan``; null is a source like any other."""
+    sources = sources.withColumnRenamed("source", "of_source")
+    return plan.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+
+
+def _placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Documents with what ``plan`` says for their source and bucket, and their ``place`` in the source, from 1."""
+    rising = F.when(F.col("bucket") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
+    in_bucket = F.row_number().over(Window.partitionBy("bucket", "source").orderBy(rising, "hash"))
+    plan = plan.withColumnsRenamed({"source": "of_source", "bucket": "of_bucket"})
+    found = rows.repartition("bucket").withColumn("row", in_bucket).join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
+    return found.withColumn("place", F.col("row") + F.col("before"))
+
+
+def _copies(offset: Column) -> Column:
+    """Copies of a document, given its source's offset. Whole copies are the same for all; only the rest of the expectation is summed up."""
+    whole = F.floor("expected")
+    rest = F.col("expected") - whole
+    return whole + F.floor(F.col("place") * rest + offset) - F.floor((F.col("place") - 1) * rest + offset)
+
+
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Each document of `mix_sources` as often as the mix uses it, with ``mix_copy`` from 1."""
     return mixed.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))

@@ -73,6 +73,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), F.col("words")).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """Sources of some 50 documents of very different sizes; the caller's columns have names that the mix could use itself."""
+    rng = random.Random(9)
+    rows = [(i, f"s{i % 12}", int(10 ** rng.uniform(1, 3.3)), "kept") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size int, place string").withColumn("document", F.col("doc_id"))
+    mixed = mixing.mix_sources(docs, F.col("size")).cache()
+    assert mixed.where("place = 'kept' and document = doc_id and mix_size = size").count() == len(rows)
+    totals = mixed.groupBy("source").agg(F.sum(F.expr("mix_copies * size")).alias("taken"), F.max("mix_target").alias("target")).collect()
+    assert max(abs(r.taken - r.target) / r.target for r in totals) <= 0.06
+
+
 def test_groups_without_ids_of_their_own_are_told_apart(spark):
     rng = random.Random(6)
     texts = [text(rng, "en", 80) for _ in range(6)]
