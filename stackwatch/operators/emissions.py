@@ -22,6 +22,11 @@ from stackwatch.functions import round_half_even
 MEAN_COLUMNS = ["hour_start", "device_no", "customer_id", "metric", "mean_value", "n_readings", "n_values"]
 
 
+def pooled_customer() -> Column:
+    """Customer of a reading's hourly mean: the signal's, but none for gas flow, which is pooled over customers."""
+    return F.when(F.col("metric") == F.lit(FLOW_METRIC), F.lit(None).cast("long")).otherwise(F.col("customer_id"))
+
+
 def hourly_mean(tagged: DataFrame) -> DataFrame:
     """Mean reading per hour, device, customer and metric over the averaged window.
 
@@ -30,12 +35,9 @@ def hourly_mean(tagged: DataFrame) -> DataFrame:
     flow is pooled over customers (customer_id NULL); pollutants keep the
     signal's customer. Sum and count combine map-side before the shuffle.
     """
-    customer = F.when(F.col("metric") == F.lit(FLOW_METRIC), F.lit(None).cast("long")).otherwise(
-        F.col("customer_id")
-    )
     return (
         tagged.where("in_window")
-        .withColumn("customer_id", customer)
+        .withColumn("customer_id", pooled_customer())
         .groupBy("hour_start", "device_no", "customer_id", "metric")
         .agg(
             F.sum("value").alias("value_sum"),

@@ -35,6 +35,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column, as text and in order, from the names of the folders directly under ``path``."""
+    if not _exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    names = [status.getPath().getName() for status in found]
+    return sorted(name.split("=", 1)[1] for name in names if name.startswith(f"{column}="))
+
+
 def writer_tasks(df: DataFrame) -> int:
     """Tasks for a partitioned write: the session's shuffle partition count.
 
