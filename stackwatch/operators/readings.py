@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwatch.config import DEFAULT, FLAG_CELL, ROW_KEY_TIME_DIGITS, VALUE_CELL, EmissionConfig
-from stackwatch.functions import add_seconds, hour_start, parse_number, row_key_time_ok
+from stackwatch.functions import add_seconds, hour_start, parse_number, row_key_time_ok, seconds_between, utc_date
 
 DIGITS = ROW_KEY_TIME_DIGITS
 
@@ -39,6 +39,27 @@ def decode_cells(raw: DataFrame) -> DataFrame:
     )
 
 
+def hour_or_malformed(raw: DataFrame, start, stop) -> DataFrame:
+    """Raw rows of readings with ``start <= ts < stop``, and those whose key cannot be decoded."""
+    key = F.col("row_key")
+    second = F.when(row_key_time_ok(key, DIGITS), F.substring(key, -DIGITS, DIGITS).cast("long"))
+    inside = (second >= F.unix_seconds(F.lit(start))) & (second < F.unix_seconds(F.lit(stop)))
+    return raw.where(second.isNull() | inside)
+
+
+def late_data_cutoff(decoded: DataFrame, lateness_seconds: int = DEFAULT.lateness_seconds) -> DataFrame:
+    """Decoded rows that an hourly job still counts, with their hour and delay; ``decoded`` may be a stream.
+
+    A row counts if it was stored before its hour's end plus the allowance. That
+    depends on the row alone, not on those seen before, so a stream keeps no
+    state for it and gives the same rows in whatever batches they come.
+    """
+    hs = hour_start("ts")
+    return decoded.where(F.col("write_ts") < add_seconds(hs, 3600 + lateness_seconds)).select(
+        "signal_no", "ts", hs.alias("hour_start"), "write_ts", seconds_between("write_ts", "ts").alias("delay_s")
+    )
+
+
 def reading_quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows whose key cannot be decoded, with the reason ('short' or 'bad_time')."""
     key = F.col("row_key")
@@ -53,17 +74,19 @@ def parse_readings(decoded: DataFrame) -> DataFrame:
     return decoded.select("signal_no", "ts", "val_text", parse_number("val_text").alias("value"))
 
 
-def newest_versions(decoded: DataFrame) -> DataFrame:
+def newest_versions(decoded: DataFrame, *dealt_by: str) -> DataFrame:
     """One row per (signal_no, ts): the newest stored version.
 
     The winner has the latest ``write_ts``; equal times go to the greater value
     text (NULL lowest), then the greater flag. ``max`` over a struct compares
     field by field with NULL lowest, and combines map-side, so repeats are
-    collapsed before the shuffle.
+    collapsed before the shuffle. Columns that follow from the signal and time,
+    and by which the rows are already dealt out, can be named in ``dealt_by``;
+    the rows then aren't shuffled again.
     """
     newest = F.max(F.struct("write_ts", "val_text", "flag")).alias("v")
     return (
-        decoded.groupBy("signal_no", "ts")
+        decoded.groupBy(*dealt_by, "signal_no", "ts")
         .agg(newest, F.count(F.lit(1)).alias("n_versions"))
         .select(
             "signal_no",
@@ -72,6 +95,7 @@ def newest_versions(decoded: DataFrame) -> DataFrame:
             F.col("v.flag").alias("flag"),
             F.col("v.write_ts").alias("write_ts"),
             "n_versions",
+            *dealt_by,
         )
     )
 
@@ -83,6 +107,19 @@ def raw_reading_ingest(decoded: DataFrame) -> DataFrame:
     )
 
 
+def scan_stored_signals(table: DataFrame, signals: list[str], start, stop) -> DataFrame:
+    """Readings of a few signals with ``start <= ts < stop`` from the stored readings table.
+
+    Plain filters on the day, the signal and the time reach the file scan. The
+    table is partitioned by day and sorted by signal and time, so all other days
+    are left out, and in a day's files all but the parts with these signals.
+    """
+    first, last = utc_date(F.lit(start)), utc_date(add_seconds(F.lit(stop), -1))
+    return table.where(
+        F.col("day").between(first, last) & F.col("signal_no").isin(signals) & (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(stop))
+    ).select("signal_no", "ts", "value")
+
+
 def scan_signal_range(readings: DataFrame, signals: DataFrame, start, stop) -> DataFrame:
     """Readings of catalog signals with ``start <= ts < stop``.
 

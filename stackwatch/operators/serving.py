@@ -38,7 +38,7 @@ def json_number(c) -> F.Column:
 
     Double-to-text conversion gives the shortest digits but switches to an
     exponent outside [1e-3, 1e7). There the point is moved within the text, so
-    no digit is lost at any size.
+    no digit is lost at any size. JSON has no infinite numbers, so they are ``null`` too.
     """
     text = c.cast("string")
     sign = F.when(text.startswith("-"), "-").otherwise("")
@@ -49,7 +49,7 @@ def json_number(c) -> F.Column:
     fraction = F.substring(digits, power + 2, F.lit(400))
     large = F.concat(whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
     moved = F.concat(sign, F.when(power < 0, small).otherwise(large))
-    return F.when(c.isNull(), F.lit("null")).when(text.contains("E"), moved).otherwise(text)
+    return F.when(c.isNull() | text.isin("Infinity", "-Infinity", "NaN"), F.lit("null")).when(text.contains("E"), moved).otherwise(text)
 
 
 def json_integer(c) -> F.Column:

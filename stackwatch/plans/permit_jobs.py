@@ -24,7 +24,8 @@ def customer_emission_quota(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Of several quotas for one year the smallest counts. Emissions have four
     decimal places, so they are summed as decimals: a total that just reaches
-    its quota is not taken for a crossing. The running total of a year is a
+    its quota is not taken for a crossing. Absurd ones of 10^24 and more, which
+    have no such places, are added as they are. The running total of a year is a
     window over at most 8,784 hourly rows.
     """
     p = EmissionPipeline(spark, base_dir)
@@ -38,11 +39,16 @@ def customer_emission_quota(spark: SparkSession, base_dir: str) -> DataFrame:
     hours = p.factory_report.select(
         "hour_start", "customer_id", F.year(utc_date("hour_start")).alias("year"),
         F.explode(F.array(*[F.struct(F.lit(x).alias("pollutant"), F.col(f"{x}_emission").alias("emission")) for x in POLLUTANTS])).alias("e"),
-    ).select("hour_start", "customer_id", "e.pollutant", "year", F.col("e.emission").cast("decimal(28,4)").alias("emission"))
+    ).select("hour_start", "customer_id", "e.pollutant", "year", "e.emission", F.col("e.emission").try_cast("decimal(28,4)").alias("exact"))
+    absurd = F.when(F.col("exact").isNull(), F.col("emission"))
+
+    def total(over=lambda amount: amount):
+        return F.coalesce(over(F.sum("exact")).cast("double"), F.lit(0.0)) + F.coalesce(over(F.sum(absurd)), F.lit(0.0))
+
     so_far = Window.partitionBy(*keys).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    running = hours.where("emission is not null").withColumn("total", F.sum("emission").over(so_far).cast("double"))
+    running = hours.where("emission is not null").withColumn("total", total(lambda amount: amount.over(so_far)))
     rows = quotas.join(running, keys, "left").groupBy(*keys, "quota").agg(
-        F.coalesce(F.sum("emission").cast("double"), F.lit(0.0)).alias("emission"),
+        total().alias("emission"),
         F.min(F.when(F.col("total") > F.col("quota"), F.col("hour_start"))).alias("crossed_at"),
     )
     share = F.when(F.col("quota") != 0, F.col("emission") / F.col("quota"))

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stackwatch.config import DEFAULT, EmissionConfig
-from stackwatch.functions import add_seconds, hour_start, seconds_between, utc_date
+from stackwatch.functions import add_seconds, hour_start, parse_number, seconds_between, utc_date
 from stackwatch.operators import catalog as cat
 from stackwatch.operators import readings as rd
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
 from stackwatch.session import run_folder, work_root
-from stackwatch.sources.sinks import READINGS_TABLE, upsert_readings, writer_tasks
+from stackwatch.sources.sinks import READINGS_TABLE, partition_values, upsert_readings, writer_tasks
+
+
+#: Raw rows for which a day's signals stay in one file; a year of them makes files of some five million readings.
+ROWS_PER_SHARE = 2_000_000_000
 
 
 def decode_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,14 +47,22 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
     """The clean readings table: newest version per signal-second, stored by UTC day.
 
     Malformed rows go to a quarantine table beside it. The readings table is
-    partitioned by ``day`` so time-bounded jobs read only the days they need.
+    partitioned by ``day`` so time-bounded jobs read only the days they need, and
+    its files are sorted by signal and time (see `scan_stored_signals`).
+
+    The rows are dealt out once, by day and a share of the signals. All versions
+    of a reading then meet in the task that also writes its day's file.
     """
     p = EmissionPipeline(spark, base_dir)
     out = output or run_folder(spark, "readings")
     p.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    # The number of rows comes from the file footers.
+    shares = p.raw.count() // ROWS_PER_SHARE + 1
+    dealt = p.decoded.withColumn("day", utc_date("ts")).withColumn("share", F.pmod(F.hash("signal_no"), F.lit(shares)))
+    newest = rd.newest_versions(dealt.repartition(writer_tasks(dealt), "day", "share"), "day", "share")
     (
-        p.readings.withColumn("day", utc_date("ts"))
-        .repartitionByRange(writer_tasks(p.readings), "day", "signal_no")
+        newest.select("signal_no", "ts", parse_number("val_text").alias("value"), "val_text", "flag", "write_ts", "n_versions", "day")
+        .sortWithinPartitions("day", "signal_no", "ts")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(f"{out}/readings")
@@ -58,6 +70,27 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
     return spark.read.schema(READINGS_TABLE).parquet(f"{out}/readings").select(*p.readings.columns)
 
 
+def newest_hour_by_signal(spark: SparkSession, base_dir: str, signals: list[str] | None = None, readings_path: str | None = None) -> DataFrame:
+    """The newest stored hour of one or a few signals, fetched without reading the others.
+
+    By default it is the signal with the most readings. ``readings_path`` is a
+    table that `raw_reading_ingest` wrote; without it the table is written first.
+    """
+    if readings_path is None:
+        out = run_folder(spark, "readings")
+        raw_reading_ingest(spark, base_dir, out)
+        readings_path = f"{out}/readings"
+    table = spark.read.schema(READINGS_TABLE).parquet(readings_path)
+    if signals is None:
+        signals = [r[0] for r in table.groupBy("signal_no").count().orderBy(F.desc("count"), "signal_no").limit(1).collect()]
+    for day in reversed(partition_values(spark, readings_path, "day")):
+        newest = table.where(F.col("day") == F.lit(day).cast("date")).where(F.col("signal_no").isin(signals)).agg(F.max(F.unix_seconds(hour_start("ts")))).first()[0]
+        if newest is not None:
+            start = datetime.fromtimestamp(newest, tz=timezone.utc)
+            return rd.scan_stored_signals(table, signals, start, start + timedelta(hours=1))
+    return table.select("signal_no", "ts", "value").limit(0)
+
+
 def scan_signal_range(spark: SparkSession, base_dir: str, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
     """Readings of catalog signals in ``[start, stop)``; by default the newest hour with usable readings, last second excluded."""
     p = EmissionPipeline(spark, base_dir)
@@ -109,11 +142,7 @@ def previous_hour_range(
 
 def late_data_cutoff(spark: SparkSession, base_dir: str, lateness_seconds: int = DEFAULT.lateness_seconds) -> DataFrame:
     """Decoded rows a stream still counts under the lateness allowance, with their delay."""
-    d = EmissionPipeline(spark, base_dir).decoded
-    hs = hour_start("ts")
-    return d.where(F.col("write_ts") < add_seconds(hs, 3600 + lateness_seconds)).select(
-        "signal_no", "ts", hs.alias("hour_start"), "write_ts", seconds_between("write_ts", "ts").alias("delay_s")
-    )
+    return rd.late_data_cutoff(EmissionPipeline(spark, base_dir).decoded, lateness_seconds)
 
 
 def late_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from stackwatch import schemas
 from stackwatch.functions import add_seconds, hour_start
 from stackwatch.config import DEFAULT, EmissionConfig
 from stackwatch.operators import emissions as em
+from stackwatch.operators import readings as rd
 from stackwatch.operators import serving as sv
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
-from stackwatch.session import run_folder
+from stackwatch.session import run_folder, work_root
 from stackwatch.sources import sinks
 
 REPORT_SCHEMA = T.StructType(
@@ -167,6 +168,8 @@ def hourly_emission_run(
     output: str | None = None,
     cfg: EmissionConfig = DEFAULT,
     readings_path: str | None = None,
+    message_format: str = "parquet",
+    message_options: dict | None = None,
 ) -> DataFrame:
     """The hourly job: reports of the hour before ``as_of``, stored, then published.
 
@@ -178,7 +181,12 @@ def hourly_emission_run(
 
     With ``readings_path`` the job reads the day-partitioned readings table
     (written by the ingest or the stream, already validated) instead of the raw
-    export: the filter on the day partition prunes the scan to one day.
+    export: the filter on the day partition prunes the scan to one day. The raw
+    export is scanned once for the hour's rows and the malformed ones together.
+
+    Messages go to files beside the reports, or with ``message_format`` and
+    ``message_options`` to any sink that Spark can write to (see
+    `sinks.write_messages`).
     """
     root = output or run_folder(spark, "hourly-run")
     full = EmissionPipeline(spark, base_dir, cfg)
@@ -191,14 +199,16 @@ def hourly_emission_run(
     hour = run_hour(as_of)
     span = (hour, hour + timedelta(hours=1))
     if readings_path is None:
-        p = EmissionPipeline(spark, base_dir, cfg, ts_range=span, catalog_sizes=full_sizes)
-        p.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+        work_root(spark)
+        found = rd.hour_or_malformed(full.raw, *span).checkpoint()
+        rd.reading_quarantine(found).write.mode("overwrite").parquet(f"{root}/quarantine")
+        rows = rd.decode_cells(found)
     else:
         rows = read_readings_hour(spark, readings_path, hour)
-        p = EmissionPipeline(spark, base_dir, cfg, ts_range=span, decoded=rows, catalog_sizes=full_sizes)
+    p = EmissionPipeline(spark, base_dir, cfg, ts_range=span, decoded=rows, catalog_sizes=full_sizes)
     labels = hour_labels(hour, 1)
     stored = store_reports(spark, p.reports, f"{root}/snapshots", labels)
-    publish_stored(spark, stored, f"{root}/messages", hours=labels)
+    publish_stored(spark, stored, f"{root}/messages", message_format, message_options, labels)
     return stored
 
 
@@ -280,7 +290,8 @@ def newest_reports(spark: SparkSession, base_dir: str, levels=("device", "branch
 
     An hour's report depends only on the readings of that hour, so the plan
     is restricted to the newest hour with a pollutant reading (a map-side
-    maximum) instead of recomputing the whole history. Device and factory
+    maximum) instead of recomputing the whole history, and its emissions are
+    computed once for all levels. Device and factory
     reports always have rows in that hour; only a level without a row there
     (a branch report when that hour has no branch device) falls back to the
     full history.
@@ -292,16 +303,14 @@ def newest_reports(spark: SparkSession, base_dir: str, levels=("device", "branch
         hour_plan = EmissionPipeline(
             spark, base_dir, cfg, ts_range=(latest, latest + timedelta(hours=1)), catalog_sizes=full.catalog_sizes
         )
-    out = {}
+    out, hour_reports = {}, {}
+    if hour_plan is not None:
+        hour_reports = dict(zip(("device", "branch", "factory"), em.split_reports(hour_plan.reports)))
     for level in levels:
-        attr = f"{level}_report"
-        if hour_plan is not None:
-            one = getattr(hour_plan, attr).persist()
-            if one.limit(1).count() > 0:
-                out[level] = one
-                continue
-            one.unpersist()
-        report = getattr(full, attr)
+        if level in hour_reports and (level != "branch" or not hour_reports[level].isEmpty()):
+            out[level] = hour_reports[level]
+            continue
+        report = getattr(full, f"{level}_report")
         newest = report.agg(F.max("hour_start").alias("newest_hour"))
         out[level] = report.join(F.broadcast(newest), F.col("hour_start") == F.col("newest_hour")).drop("newest_hour")
     return out
@@ -374,10 +383,12 @@ def report_message_publish(spark: SparkSession, base_dir: str, output: str | Non
     return publish_stored(spark, stored, f"{root}/messages", fmt, options)
 
 
-def publish_reports(spark: SparkSession, base_dir: str, as_of: datetime | None = None, output: str | None = None) -> DataFrame:
-    """The messages of one hourly run, as sent."""
+def publish_reports(
+    spark: SparkSession, base_dir: str, as_of: datetime | None = None, output: str | None = None, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """The messages of one hourly run, as sent to the sink that ``fmt`` and ``options`` name, after its reports were stored."""
     root = output or run_folder(spark, "hourly-publish")
-    rows = hourly_emission_run(spark, base_dir, as_of, output=root)
+    rows = hourly_emission_run(spark, base_dir, as_of, output=root, message_format=fmt, message_options=options)
     return sv.report_messages(sv.report_json(rows))
 
 

@@ -207,6 +207,7 @@ def upsert_readings(spark: SparkSession, decoded: DataFrame, path: str) -> None:
             DAY_PARTITION,
         )
         .repartitionByRange(writer_tasks(merged), DAY_PARTITION, "signal_no")
+        .sortWithinPartitions(DAY_PARTITION, "signal_no", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_PARTITION)

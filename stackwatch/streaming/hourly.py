@@ -9,8 +9,9 @@ later rows look late.
 
 Each micro-batch, in ``foreachBatch``:
 
-1. decodes the rows, writes malformed ones to the quarantine table and appends
-   all others to the versions table, partitioned by (UTC day, batch);
+1. decodes the rows, writes malformed ones to the quarantine table, appends all
+   others to the versions table, partitioned by (UTC day, batch), and merges them
+   into the readings table by signal and second;
 2. writes rows of usable signals that were stored too late to the late table;
 3. takes over the open hours and the store clock of the batch before, adds the
    hours that it has counted rows for, and closes every hour whose allowance has
@@ -82,8 +83,8 @@ HOUR_SCHEMAS = {
 }
 
 
-#: What the job writes for each closed hour.
-HOUR_OUTPUTS = ("means", "alerts", "reports", "messages")
+#: What the job writes: the readings table with each batch, the others for each closed hour.
+OUTPUTS = ("readings", "means", "alerts", "reports", "messages")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -103,8 +104,8 @@ def _read(spark: SparkSession, path: str, days: list[str] | None = None) -> Data
 class HourlyStream:
     """State and per-batch logic of the hourly streaming job.
 
-    ``outputs`` names what is written for each closed hour; messages are made
-    from the stored reports, so they need no mention of those.
+    ``outputs`` names what is written, see `OUTPUTS`; messages are made from the
+    stored reports, so they need no mention of those.
     Messages are kept under ``root`` and, if ``message_format`` names a sink,
     also sent there with ``message_options`` (see `sinks.send_messages`), after
     the hour's reports are stored. A batch that failed on the way is repeated,
@@ -119,7 +120,7 @@ class HourlyStream:
         cfg: EmissionConfig = DEFAULT,
         message_format: str | None = None,
         message_options: dict | None = None,
-        outputs: tuple[str, ...] = HOUR_OUTPUTS,
+        outputs: tuple[str, ...] = OUTPUTS,
     ):
         self.spark = spark
         self.catalog_dir = catalog_dir
@@ -141,6 +142,8 @@ class HourlyStream:
             versions = decoded.select("*", utc_date("ts").alias("day"), tag)
             versions = versions.repartitionByRange(sinks.writer_tasks(versions), "day", "signal_no")
             _overwrite_partitions(versions, lay.versions, "day", "batch_id")
+            if "readings" in self.outputs:
+                sinks.upsert_readings(self.spark, decoded, lay.readings)
             usable = decoded.join(self.catalog.usable_signal_ids, "signal_no", "left_semi").withColumn("hour_start", hour_start("ts"))
             on_time = F.col("write_ts") < self._close_at()
             delay = seconds_between("write_ts", add_seconds("hour_start", 3600)).alias("delay_s")
@@ -238,7 +241,7 @@ def close_open_hours(job: HourlyStream) -> None:
         job.write_hours(sorted(job._state(last)[0]), 2 * last + 1)
 
 
-def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = HOUR_OUTPUTS, n_files: int = 4, **sink) -> str:
+def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = OUTPUTS, n_files: int = 4, **sink) -> str:
     """Run the stream over the stored raw readings of ``base_dir`` and return the folder of its outputs.
 
     The rows are laid out in files by ranges of store time, half of which one
@@ -295,9 +298,11 @@ def stream_late(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of each signal-second among all rows stored so far."""
-    versions = _read(spark, StreamLayout(root).versions).select(*DECODED_COLUMNS)
-    return rd.raw_reading_ingest(versions).select(*[f.name for f in schemas.READINGS.fields])
+    """The readings table that the stream keeps: the newest version of each signal-second among all rows so far."""
+    path, columns = StreamLayout(root).readings, [f.name for f in schemas.READINGS.fields]
+    if not sinks._exists(spark, path):
+        return spark.createDataFrame([], schemas.READINGS)
+    return spark.read.schema(sinks.READINGS_TABLE).parquet(path).select(*columns)
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -313,8 +318,8 @@ def hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_stream_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three hourly reports written by the stream as each hour closes."""
-    return stream_reports(spark, replay(spark, base_dir, ("reports",)))
+    """The three hourly reports written by the stream as each hour closes, before the hour's messages."""
+    return stream_reports(spark, replay(spark, base_dir, ("reports", "messages")))
 
 
 def stream_factory_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -343,7 +348,7 @@ def stream_late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_decoded_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The readings table the stream keeps upserted by signal and second."""
-    return stream_readings(spark, replay(spark, base_dir, ()))
+    return stream_readings(spark, replay(spark, base_dir, ("readings",)))
 
 
 # Reference SQL: the batch plan over the rows the stream counts (stored before their hour's end
