@@ -9,7 +9,9 @@ them into memory.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from struct import pack
 
@@ -24,12 +26,14 @@ from stackwatch.llm.textbytes import pieces
 
 #: Characters of a text that are split into words at once.
 SPAN_CHARS = 1 << 19
-#: Different words whose tokens a task remembers, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 400_000, 40
+#: Different words whose tokens a Python worker remembers, and the longest of them.
+KNOWN_WORDS, KNOWN_CHARS = 800_000, 40
 
 # The split into words that belongs to byte-level vocabularies.
 _CONTRACTION = r"'s|'t|'re|'ve|'m|'ll|'d"
 _WORD = regex.compile(_CONTRACTION + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts in ASCII, much faster.
+_ASCII_WORD = re.compile(_CONTRACTION + r"| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.A)
 # Letters and digits that Unicode got after version 16. The vocabulary's own split takes them for marks.
 _RECENT = (
     r"\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
@@ -141,7 +145,7 @@ class BytePairs:
             if part in self.added:
                 found.append(self.added[part])
                 continue
-            word = _WORD if not part or max(part) < _FIRST_RECENT or not _HAS_RECENT.search(part) else _WORD_WITH_RECENT
+            word = _ASCII_WORD if part.isascii() else _WORD if max(part) < _FIRST_RECENT or not _HAS_RECENT.search(part) else _WORD_WITH_RECENT
             at = 0
             while at < len(part):
                 cut = _BREAK.search(part, at + SPAN_CHARS)
@@ -155,16 +159,21 @@ class BytePairs:
         return b"".join(map(self.strings.__getitem__, np.frombuffer(tokens, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _codec(definition: str) -> BytePairs:
+    """The codec of a definition; the tasks of a Python worker share it with the words that it knows."""
+    return BytePairs(definition)
+
+
 def _map_column(df: DataFrame, source: str, target: str, kind: T.DataType, definition: str, convert) -> DataFrame:
-    """Add ``target``, made from ``source`` by ``convert(codec, value)``, in tasks that each build the codec once."""
+    """Add ``target``, made from ``source`` by ``convert(codec, value)``."""
     df = df.drop(target)
     place, schema = df.columns.index(source), T.StructType([*df.schema.fields, T.StructField(target, kind)])
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
+        codec = _codec(shared.value)
         for batch in batches:
-            codec = codec or BytePairs(shared.value)
             for piece in pieces(batch.column(place)):
                 part = batch.slice(piece.first, piece.n_rows)
                 made = pa.array([None if v.as_py() is None else convert(codec, v.as_py()) for v in part.column(place)], pa.binary() if kind == T.BinaryType() else pa.string())
