@@ -241,6 +241,20 @@ def close_open_hours(job: HourlyStream) -> None:
         job.write_hours(sorted(job._state(last)[0]), 2 * last + 1)
 
 
+def stored_in_order(spark: SparkSession, base_dir: str, path: str, n_files: int = 4) -> list[str]:
+    """Lay the raw readings of ``base_dir`` out under ``path`` by ranges of store time, as a stream would get them.
+
+    Returns what two runs of a query can read: the first half, then everything.
+    """
+    raw = spark.read.schema(schemas.EXCEED_CELLS).parquet(table_path(base_dir, "exceed_cells"))
+    cuts = raw.agg(F.percentile_approx(F.unix_micros("write_ts"), [k / n_files for k in range(1, n_files)])).first()[0] or []
+    part = F.lit(0)
+    for cut in cuts:
+        part = part + F.coalesce((F.unix_micros("write_ts") > cut).cast("int"), F.lit(0))
+    raw.withColumn("part", part).write.partitionBy("part").parquet(path)
+    return [f"{path}/part=[0-{n_files // 2 - 1}]", f"{path}/part=*"]
+
+
 def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = OUTPUTS, n_files: int = 4, **sink) -> str:
     """Run the stream over the stored raw readings of ``base_dir`` and return the folder of its outputs.
 
@@ -249,15 +263,9 @@ def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = OUTPUT
     ``sink`` names where messages go, see `HourlyStream`.
     """
     root = run_folder(spark, "stream")
-    raw = spark.read.schema(schemas.EXCEED_CELLS).parquet(table_path(base_dir, "exceed_cells"))
-    cuts = raw.agg(F.percentile_approx(F.unix_micros("write_ts"), [k / n_files for k in range(1, n_files)])).first()[0] or []
-    part = F.lit(0)
-    for cut in cuts:
-        part = part + F.coalesce((F.unix_micros("write_ts") > cut).cast("int"), F.lit(0))
-    raw.withColumn("part", part).write.partitionBy("part").parquet(f"{root}/source")
-    for parts in ("[0-1]", "*"):
+    for source in stored_in_order(spark, base_dir, f"{root}/source", n_files):
         job = HourlyStream(spark, base_dir, f"{root}/job", outputs=outputs, **sink)
-        job.start(raw_file_stream(spark, f"{root}/source/part={parts}", 64)).awaitTermination()
+        job.start(raw_file_stream(spark, source, 64)).awaitTermination()
     close_open_hours(job)
     return f"{root}/job"
 
