@@ -16,7 +16,9 @@ from stackwatch.llm.tables import read_corpus, written
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's size and target."""
-    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sizes = read_corpus(spark, base_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    # The mix reads its documents several times; this way it reads their texts once.
+    docs = written(sizes, "document-sizes")
     mixed = mixing.mix_sources(docs, F.col("size"))
     return mixed.select(
         "doc_id", "source", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
