@@ -22,6 +22,7 @@ from stackwatch.operators import serving as sv
 from stackwatch.plans.pipeline import CATALOG_CTES, EMISSION_CTES, READING_CTES, EmissionPipeline, with_ctes
 from stackwatch.session import run_folder, work_root
 from stackwatch.sources import sinks
+from stackwatch.sources.message_sink import CommittedMessages
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -392,16 +393,29 @@ def publish_reports(
     return sv.report_messages(sv.report_json(rows))
 
 
+def committed_report_messages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The messages of every report hour, read back from a sink that shows a batch whole or not at all."""
+    spark.dataSource.register(CommittedMessages)
+    root = output or run_folder(spark, "committed-publish")
+    report_message_publish(spark, base_dir, root, CommittedMessages.name(), {"path": f"{root}/sink", "batch": "history"})
+    return spark.read.format(CommittedMessages.name()).option("path", f"{root}/sink").load().select("topic", "key", "value")
+
+
+def checked_reference(ref: str) -> F.Column:
+    """The customer that a request names, if its reference is 1-18 ASCII digits."""
+    return F.when(F.length(ref).between(1, 18) & (F.translate(F.col(ref), "0123456789", "") == F.lit("")), F.col(ref).cast("long"))
+
+
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Lookup requests with their report ``level``, ``customer_id`` and whether they are ``valid``.
 
     A valid request has a known route and a customer reference of 1-18 ASCII digits.
     """
     level = sv.level_of_route(F.col("route"))
-    ref = F.col("customer_ref")
-    valid = level.isNotNull() & F.length(ref).between(1, 18) & (F.translate(ref, "0123456789", "") == F.lit(""))
+    customer = checked_reference("customer_ref")
+    valid = level.isNotNull() & customer.isNotNull()
     return requests.select(
-        "request_id", "requested_at", "route", valid.alias("valid"), F.when(valid, level).alias("level"), F.when(valid, ref.cast("long")).alias("customer_id")
+        "request_id", "requested_at", "route", valid.alias("valid"), F.when(valid, level).alias("level"), F.when(valid, customer).alias("customer_id")
     )
 
 
@@ -415,8 +429,15 @@ def answer_requests(requests: DataFrame, stored: DataFrame, published: DataFrame
     day, in rows that grow with the time span and not with traffic; the
     requests and the responses are then joined on keys.
     """
-    jsons = sv.report_json(stored).select("level", F.col("hour_start").alias("served_hour"), "customer_id", "json")
-    hours = stored.select("level", "hour_start").distinct().join(published, "hour_start")
+    return join_responses(requests, _responses(stored), stored.select("level", "hour_start").distinct().join(published, "hour_start"))
+
+
+def _responses(stored: DataFrame) -> DataFrame:
+    return sv.report_json(stored).select("level", F.col("hour_start").alias("served_hour"), "customer_id", "json")
+
+
+def join_responses(requests: DataFrame, jsons: DataFrame, hours: DataFrame) -> DataFrame:
+    """`answer_requests` from rendered reports; ``hours`` has each level's report hours with their ``published_at``."""
     requests = requests.withColumn("slot", hour_start("requested_at"))
     asked = requests.where("valid").select("level", "slot").distinct()
     slots = (
@@ -447,6 +468,40 @@ def report_lookup_service(spark: SparkSession, base_dir: str) -> DataFrame:
     return answer_requests(checked_requests(p.table("api_requests")), reports, published)
 
 
+RESPONSE_KEY = ["level", "served_hour", "customer_id"]
+
+
+def save_responses(reports: DataFrame, published: DataFrame, table: str, path: str) -> None:
+    """Save the responses to all possible lookups as the new table ``table``, bucketed by what a lookup asks for, with its files under ``path``.
+
+    The hours of each level and when they were published go to a small table
+    ``<table>_hours``. Each bucket is one file. There are as many buckets as
+    shuffle partitions, so that lookups are dealt out to the buckets and not the
+    other way round.
+    """
+    buckets = sinks.writer_tasks(reports)
+    rows = _responses(reports).repartition(buckets, *RESPONSE_KEY)
+    rows.write.bucketBy(buckets, *RESPONSE_KEY).sortBy(*RESPONSE_KEY).option("path", f"{path}/responses").saveAsTable(table)
+    hours = reports.select("level", "hour_start").distinct().join(published, "hour_start")
+    hours.write.option("path", f"{path}/hours").saveAsTable(f"{table}_hours")
+
+
+def answer_from_table(requests: DataFrame, table: str) -> DataFrame:
+    """Answer requests of `checked_requests` from a table of `save_responses`; only the requests are shuffled."""
+    spark = requests.sparkSession
+    return join_responses(requests, spark.table(table), spark.table(f"{table}_hours"))
+
+
+def bucketed_lookup_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """`report_lookup_service` with all responses rendered and stored first, in buckets that lookups are joined to without moving them."""
+    path = run_folder(spark, "responses")
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    p = EmissionPipeline(spark, base_dir)
+    published = p.reports.select("hour_start").distinct().withColumn("published_at", add_seconds("hour_start", 3600))
+    save_responses(p.reports, published, table, path)
+    return answer_from_table(checked_requests(p.table("api_requests")), table)
+
+
 # --- reference SQL --------------------------------------------------------------------------------
 
 _CORE = (CATALOG_CTES, READING_CTES, EMISSION_CTES)
@@ -525,6 +580,7 @@ MESSAGE_SELECT = """SELECT CASE level WHEN 'device' THEN 'cems_cal_by_device' WH
   hour_start, customer_id, n_rows, json AS value
 FROM jsons"""
 REPORT_MESSAGE_PUBLISH_SQL = with_ctes(*_CORE, JSON_CTES, select=MESSAGE_SELECT)
+COMMITTED_MESSAGES_SQL = with_ctes(*_CORE, JSON_CTES, select=f"SELECT topic, key, value FROM ({MESSAGE_SELECT})")
 PUBLISH_REPORTS_SQL = with_ctes(
     *_CORE, JSON_CTES, select=f"SELECT * FROM ({MESSAGE_SELECT}) WHERE hour_start = (SELECT max(hour_start) FROM means)"
 )

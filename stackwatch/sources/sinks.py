@@ -137,14 +137,18 @@ SENDING = "sending"
 SENT_SCHEMA = "topic string, key string, value string, headers array<struct<key: string, value: binary>>"
 
 
-def send_messages(messages: DataFrame, fmt: str, options: dict | None = None, sending: int = 0) -> None:
+def send_messages(messages: DataFrame, fmt: str, options: dict | None = None, sending: int | None = None) -> None:
     """Append messages to any sink that Spark can write to, such as ``kafka`` with its connector on the class path.
 
     A header numbers the sendings, so a consumer can tell which of several
     messages with the same topic and key is the newest, in whatever order they
-    arrive; a message sent again after a failure has its old number.
+    arrive; a message sent again after a failure has its old number. The number
+    is also passed on as the option ``batch``, by which `message_sink` knows a
+    sending that it already has.
     """
-    header = F.struct(F.lit(SENDING).alias("key"), F.lit(str(sending)).cast("binary").alias("value"))
+    if sending is not None:
+        options = {"batch": str(sending), **(options or {})}
+    header = F.struct(F.lit(SENDING).alias("key"), F.lit(str(sending or 0)).cast("binary").alias("value"))
     messages.select("topic", "key", "value", F.array(header).alias("headers")).write.format(fmt).mode("append").options(**(options or {})).save()
 
 
