@@ -34,7 +34,7 @@ def reading_quarantine(spark: SparkSession, base_dir: str, output: str | None =
     """Raw rows whose key cannot be decoded, written to their own table and read back."""
     out = output or run_folder(spark, "quarantine")
     rows = EmissionPipeline(spark, base_dir).quarantine
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.parquet(out)
     return spark.read.schema(rows.schema).parquet(out)
 
 
@@ -49,13 +49,14 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
     Malformed rows go to a quarantine table beside it. The readings table is
     partitioned by ``day`` so time-bounded jobs read only the days they need, and
     its files are sorted by signal and time (see `scan_stored_signals`).
+    ``output`` is a new folder; tables that are already there are left alone.
 
     The rows are dealt out once, by day and a share of the signals. All versions
     of a reading then meet in the task that also writes its day's file.
     """
     p = EmissionPipeline(spark, base_dir)
     out = output or run_folder(spark, "readings")
-    p.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    p.quarantine.write.parquet(f"{out}/quarantine")
     # The number of rows comes from the file footers.
     shares = p.raw.count() // ROWS_PER_SHARE + 1
     dealt = p.decoded.withColumn("day", utc_date("ts")).withColumn("share", F.pmod(F.hash("signal_no"), F.lit(shares)))
@@ -63,8 +64,7 @@ def raw_reading_ingest(spark: SparkSession, base_dir: str, output: str | None =
     (
         newest.select("signal_no", "ts", parse_number("val_text").alias("value"), "val_text", "flag", "write_ts", "n_versions", "day")
         .sortWithinPartitions("day", "signal_no", "ts")
-        .write.mode("overwrite")
-        .partitionBy("day")
+        .write.partitionBy("day")
         .parquet(f"{out}/readings")
     )
     return spark.read.schema(READINGS_TABLE).parquet(f"{out}/readings").select(*p.readings.columns)

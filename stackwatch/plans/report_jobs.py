@@ -202,7 +202,8 @@ def hourly_emission_run(
     if readings_path is None:
         work_root(spark)
         found = rd.hour_or_malformed(full.raw, *span).checkpoint()
-        rd.reading_quarantine(found).write.mode("overwrite").parquet(f"{root}/quarantine")
+        malformed = rd.reading_quarantine(found).withColumn("run_hour", F.lit(hour_labels(hour, 1)[0]))
+        malformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_hour").parquet(f"{root}/quarantine")
         rows = rd.decode_cells(found)
     else:
         rows = read_readings_hour(spark, readings_path, hour)
