@@ -113,12 +113,14 @@ def vector_groups(
     length are compared. A pair just at the limit can be missed if all trees
     part it; with the default forest that is rare.
     """
-    values = F.col("v")
+    # Vectors are kept and sent as stored, since single precision takes half the room, and compared in double precision.
+    stored = "array<float>" if table.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    values = F.col("v").cast("array<double>")
     good = F.coalesce(
         F.col("label").isNotNull() & (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0),
         F.lit(False),
     )
-    rows = table.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("v")).withColumn("good", good)
+    rows = table.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast(stored).alias("v")).withColumn("good", good)
     # Rows of equal label and vector share a key of 128 bits.
     keys = [F.xxhash64("label", values).alias("k1"), F.xxhash64(F.lit("second"), values, "label").alias("k2")]
     members = written(rows.select("vec_id", F.when(F.col("good"), F.struct(*keys)).alias("k")).select("vec_id", "k.*"), "vector-keys")
@@ -128,8 +130,8 @@ def vector_groups(
 
     dims = [r[0] for r in unique.groupBy(F.size("v")).count().orderBy(F.desc("count")).limit(1).collect()]
     width = dims[0] if dims else 1
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    mean = [F.avg(F.element_at("v", i + 1) / F.col("norm")) for i in range(width)]
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    mean = [F.avg(F.element_at("v", i + 1).cast("double") / F.col("norm")) for i in range(width)]
     centre = np.nan_to_num(np.array(unique.where(F.size("v") == width).withColumn("norm", norm).where("norm > 0").agg(*mean).first(), dtype=np.float64))
     sizes = unique.groupBy("label").agg(F.greatest(F.ceil(F.log2(F.count(F.lit(1)) / LEAF_ROWS)), F.lit(0)).cast("int").alias("depth"))
 
@@ -154,7 +156,7 @@ def vector_groups(
 
     label_type = unique.schema["label"].dataType.simpleString()
     placed = unique.join(sizes, "label").select("k1", "label", "v", "weight", "depth").mapInArrow(
-        grow, f"k1 long, label {label_type}, v array<double>, weight long, leaves array<long>"
+        grow, f"k1 long, label {label_type}, v {stored}, weight long, leaves array<long>"
     )
     placed = written(placed, "vector-leaves")
     in_leaf = placed.withColumn("leaf", F.explode("leaves")).withColumn("length", F.size("v"))
@@ -198,5 +200,6 @@ def vector_groups(
 
 def _normalised(x: np.ndarray) -> np.ndarray:
     """Rows at length one; scaled by the largest number first, so that squares neither overflow nor vanish."""
+    x = x.astype(np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
