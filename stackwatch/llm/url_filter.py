@@ -56,6 +56,39 @@ def host_patterns(spark: SparkSession, patterns=HOST_PATTERNS) -> DataFrame:
     return spark.createDataFrame([(None, verdict, f"(?s){pattern}", list(tokens), 0) for verdict, pattern, tokens in patterns], RULE_SCHEMA)
 
 
+def filter_list(lines: DataFrame, line: str = "value") -> DataFrame:
+    """Rules from the lines of a filter list in the syntax that ad blockers use, as read by ``spark.read.text``.
+
+    ``||host`` fits a host and its subdomains, ``|`` the start or end of the
+    address, ``*`` any text and ``^`` a separator or the end; ``@@`` makes an
+    exception, which wins over all that blocks. Letters fit in either case. An
+    address is host and path here, so a scheme after ``|`` is left out.
+
+    Comments and null or empty lines give no rule. Neither do lines that need more
+    than the address: rules for parts of a page (``##``), rules with options
+    (``$``), and plain regular expressions. A rule in which no word is sure to be
+    whole, such as ``banner*``, has no tokens and has to be left out or
+    made more precise before `judge_urls` takes the list.
+    """
+    text = F.trim(F.col(line))
+    usable = (text != "") & ~text.rlike(r"^!|^\[|#[@?$]*#|\$|^(@@)?/.*/$")
+    rules = lines.where(usable).select(text.alias("rule")).distinct()
+    body = F.regexp_replace(F.regexp_replace("rule", "^@@", ""), r"^\|(https?:)?//", "|")
+    host, start, end = body.startswith("||"), body.startswith("|"), body.endswith("|")
+    inner = F.regexp_replace(body, r"^\|{1,2}|\|$", "")
+    literal = F.regexp_replace(inner, r"[.+?$(){}|\[\]\\]", r"\\$0")
+    pattern = F.replace(F.replace(literal, F.lit("^"), F.lit("([^0-9a-zA-Z_.%-]|$)")), F.lit("*"), F.lit(".*"))
+    before = F.when(host, r"^([^/]*\.)?").when(start, "^").otherwise("")
+    # A word is whole if neither a letter, a digit nor any text can stand next to it.
+    bounded = F.lower(F.concat(F.when(start, " ").otherwise("*"), inner, F.when(end, " ").otherwise("*")))
+    tokens = F.array_distinct(F.regexp_extract_all(bounded, F.lit("(?<![0-9a-z*])([0-9a-z]+)(?![0-9a-z*])"), F.lit(1)))
+    exception = F.col("rule").startswith("@@")
+    return rules.select(
+        "rule", F.when(exception, "allow").otherwise("block").alias("verdict"), F.concat(F.lit("(?is)"), before, pattern, F.when(end, "$").otherwise("")).alias("pattern"),
+        tokens.alias("tokens"), F.when(exception, 2).otherwise(1).alias("priority"),
+    )
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page.
 
