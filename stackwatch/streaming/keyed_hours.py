@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from stackwatch import schemas
 from stackwatch.config import DEFAULT, FLOW_METRIC, ROW_KEY_TIME_DIGITS, VALUE_CELL, EmissionConfig
 from stackwatch.functions import parse_number, row_key_time_ok
 from stackwatch.plans.pipeline import EmissionPipeline

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from stackwatch import schemas
 from stackwatch.functions import add_seconds
