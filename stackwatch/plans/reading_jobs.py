@@ -83,8 +83,13 @@ def newest_hour_by_signal(spark: SparkSession, base_dir: str, signals: list[str]
     table = spark.read.schema(READINGS_TABLE).parquet(readings_path)
     if signals is None:
         signals = [r[0] for r in table.groupBy("signal_no").count().orderBy(F.desc("count"), "signal_no").limit(1).collect()]
-    for day in reversed(partition_values(spark, readings_path, "day")):
-        newest = table.where(F.col("day") == F.lit(day).cast("date")).where(F.col("signal_no").isin(signals)).agg(F.max(F.unix_seconds(hour_start("ts")))).first()[0]
+    # Malformed times leave other signals thousands of days in the future, so each step back takes twice as many days as the one before.
+    days, taken = partition_values(spark, readings_path, "day"), 1
+    while days:
+        days, some = days[:-taken], days[-taken:]
+        taken *= 2
+        inside = F.col("day").between(F.lit(some[0]).cast("date"), F.lit(some[-1]).cast("date"))
+        newest = table.where(inside & F.col("signal_no").isin(signals)).agg(F.max(F.unix_seconds(hour_start("ts")))).first()[0]
         if newest is not None:
             start = datetime.fromtimestamp(newest, tz=timezone.utc)
             return rd.scan_stored_signals(table, signals, start, start + timedelta(hours=1))

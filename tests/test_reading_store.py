@@ -93,3 +93,15 @@ def test_absurd_emissions_have_a_result(spark, scratch):
     values = spark.createDataFrame([(float("inf"),), (float("nan"),), (None,), (1e300,), (0.5,)], "x double")
     texts = [r[0] for r in values.select(sv.json_number(values["x"])).collect()]
     assert [json.loads(t) for t in texts] == [None, None, None, pytest.approx(1e300), 0.5]
+
+
+def test_newest_hour_takes_few_jobs_past_scattered_days(spark, scratch):
+    # Made-up rows: another signal has single readings on 60 later days.
+    rows = [g.raw_row("1", k * 60, str(k)) for k in range(90)] + [g.raw_row("2", day * 86400, "5") for day in range(2, 62)]
+    spark.createDataFrame(rows, schemas.EXCEED_CELLS).coalesce(1).write.parquet(f"{scratch}/exceed_cells.parquet")
+    reading_jobs.raw_reading_ingest(spark, scratch, f"{scratch}/out")
+    spark.sparkContext.setJobGroup("newest hour", "")
+    newest = reading_jobs.newest_hour_by_signal(spark, scratch, ["1"], f"{scratch}/out/readings")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("newest hour")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.value for r in newest.collect()) == [float(k) for k in range(60, 90)] and len(jobs) < 30
