@@ -23,7 +23,7 @@ come out of order, open the hour again: it is computed anew from all its counted
 rows and its outputs are replaced. With input in store order every hour is
 closed once. No reading is lost either way.
 
-Every write replaces whole partitions named by the batch, closing or hour, so a
+Every write replaces whole partitions named by the batch, closing or day, so a
 batch replayed after a failure rewrites the same rows: with the checkpointed
 source progress the outputs are exactly-once. A batch reads the days of the
 hours that it closes and one small state partition, so its work does not grow
@@ -192,24 +192,17 @@ class HourlyStream:
         rows = sinks.among_hours(rows, "hour", labels).select(*DECODED_COLUMNS)
         p = EmissionPipeline(spark, self.catalog_dir, self.cfg, decoded=rows, catalog_sizes=self.catalog.catalog_sizes)
         if "means" in self.outputs:
-            self._write_closing(p.shared_means, lay.means, labels, closing)
+            sinks.write_closing(p.shared_means, lay.means, labels, closing)
         if "alerts" in self.outputs:
-            self._write_closing(exceedances(p.shared_means, dict(self.cfg.limits)), lay.alerts, labels, closing)
+            sinks.write_closing(exceedances(p.shared_means, dict(self.cfg.limits)), lay.alerts, labels, closing)
         if {"reports", "messages"} & set(self.outputs):
-            write_reports(spark, p.reports, lay.snapshots, labels)
+            write_reports(spark, p.reports, lay.snapshots, labels, closing=closing)
         if "messages" in self.outputs:
-            messages = sv.report_messages(sv.report_json(read_stored_reports(spark, lay.snapshots, labels)))
-            self._write_closing(messages, lay.messages, labels, closing)
+            messages = sv.report_messages(sv.report_json(read_stored_reports(spark, lay.snapshots, closing=closing)))
+            sinks.write_closing(messages, lay.messages, labels, closing)
             if self.message_format:
                 sinks.send_messages(messages, self.message_format, self.message_options, closing)
 
-    def _write_closing(self, rows: DataFrame, path: str, labels: list[str], closing: int) -> None:
-        """Write what one closing gives for its hours, with a marker row for each hour; the newest closing of an hour counts."""
-        rows = rows.withColumns({"hour": hour_label("hour_start"), sinks.MARKER: F.lit(False)})
-        markers = self.spark.createDataFrame([(h, True) for h in labels], f"hour string, {sinks.MARKER} boolean")
-        rows = rows.unionByName(markers, allowMissingColumns=True).withColumn("closing", F.lit(closing).cast("long"))
-        _overwrite_partitions(rows, path, "closing")
-
     # --- running -----------------------------------------------------------------------------------
     def start(self, raw_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the query on a streaming frame of raw rows (row_key, cells, write_ts)."""
@@ -277,12 +270,7 @@ def _read_hours(spark: SparkSession, root: str, table: str, schema: str | T.Stru
     """Rows of each hour's newest closing."""
     empty = spark.createDataFrame([], schema)
     path = f"{root}/{table}"
-    if not sinks._exists(spark, path):
-        return empty
-    full = T.StructType([*empty.schema.fields, T.StructField("hour", T.StringType()), T.StructField(sinks.MARKER, T.BooleanType()), T.StructField("closing", T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
-    newest = rows.where(sinks.MARKER).groupBy("hour").agg(F.max("closing").alias("closing"))
-    return rows.where(~F.col(sinks.MARKER)).join(newest, ["hour", "closing"], "left_semi").select(*empty.columns)
+    return sinks.read_closings(spark, path, empty.schema) if sinks._exists(spark, path) else empty
 
 
 def stream_means(spark: SparkSession, root: str) -> DataFrame:

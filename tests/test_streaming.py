@@ -100,3 +100,22 @@ def test_rerun_without_branches_clears_their_rows(spark, scratch):
     assert again.where("level = 'branch'").count() == 0 < again.count()
     messages = sinks.read_snapshot(spark, f"{scratch}/run/messages", sinks.MESSAGE_SCHEMA)
     assert 0 < messages.count() == messages.where("topic not like '%sub%' and topic not like '%branch%'").count()
+
+
+def test_hours_that_close_together_share_files(spark, scratch):
+    # Made-up readings of 60 hours; one more of the first hour arrives after it has closed.
+    tables = g.write_tables(spark, f"{scratch}/tables")
+    rows = [g.raw_row(signal, k * 3600, "20") for k in range(60) for signal in ("101", "106")]
+    source, root = f"{scratch}/source", f"{scratch}/job"
+    for part in (rows, [g.raw_row("101", 60, "40")]):
+        spark.createDataFrame(part, schemas.EXCEED_CELLS).coalesce(1).write.mode("append").parquet(source)
+        hourly.HourlyStream(spark, tables, root, outputs=("reports",)).start(hourly.raw_file_stream(spark, source)).awaitTermination()
+    hourly.close_open_hours(hourly.HourlyStream(spark, tables, root, outputs=("reports",)))
+    device = f"{root}/snapshots/device"
+    assert len(spark.read.parquet(device).inputFiles()) < 60 == len(sinks.stored_hours(spark, device))
+    every = spark.createDataFrame([*rows, g.raw_row("101", 60, "40")], schemas.EXCEED_CELLS)
+    plan = EmissionPipeline(spark, tables, decoded=rd.decode_cells(every))
+    assert _rows(hourly.stream_reports(spark, root)) == _rows(plan.reports) != []
+    first = sinks.hour_label(F.timestamp_seconds(F.lit(g.T0)))
+    label = spark.range(1).select(first).first()[0]
+    assert _rows(pj.read_stored_reports(spark, f"{root}/snapshots", [label])) == _rows(plan.reports.where(F.unix_seconds("hour_start") == g.T0))
