@@ -140,8 +140,7 @@ class HourlyStream:
         try:
             _overwrite_partitions(rd.reading_quarantine(batch).select("*", tag), lay.quarantine, "batch_id")
             versions = decoded.select("*", utc_date("ts").alias("day"), tag)
-            versions = versions.repartitionByRange(sinks.writer_tasks(versions), "day", "signal_no")
-            _overwrite_partitions(versions, lay.versions, "day", "batch_id")
+            _overwrite_partitions(sinks.deal_out_days(versions), lay.versions, "day", "batch_id")
             if "readings" in self.outputs:
                 sinks.upsert_readings(self.spark, decoded, lay.readings)
             usable = decoded.join(self.catalog.usable_signal_ids, "signal_no", "left_semi").withColumn("hour_start", hour_start("ts"))

@@ -119,3 +119,10 @@ def test_hours_that_close_together_share_files(spark, scratch):
     first = sinks.hour_label(F.timestamp_seconds(F.lit(g.T0)))
     label = spark.range(1).select(first).first()[0]
     assert _rows(pj.read_stored_reports(spark, f"{root}/snapshots", [label])) == _rows(plan.reports.where(F.unix_seconds("hour_start") == g.T0))
+
+
+def test_scattered_days_are_dealt_over_the_tasks(spark):
+    # Made-up days: four large ones and 400 single rows in the future.
+    rows = spark.range(4400).selectExpr("cast(id % 40 as string) signal_no", "date_add(date'2025-01-01', cast(if(id < 4000, id % 4, id) as int)) day")
+    days = sinks.deal_out_days(rows).groupBy(F.spark_partition_id()).agg(F.countDistinct("day").alias("n")).collect()
+    assert len(days) > 4 and max(r.n for r in days) < 200
