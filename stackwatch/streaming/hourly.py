@@ -212,14 +212,12 @@ class HourlyStream:
         return writer.start()
 
 
-def raw_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw reading rows read as a stream from Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.EXCEED_CELLS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-    )
+def raw_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Raw reading rows read as a stream from Parquet files, oldest file first; without ``files_per_batch`` a batch takes all new files."""
+    stream = spark.readStream.schema(schemas.EXCEED_CELLS).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def close_open_hours(job: HourlyStream) -> None:
@@ -237,6 +235,8 @@ def stored_in_order(spark: SparkSession, base_dir: str, path: str, n_files: int
     """Lay the raw readings of ``base_dir`` out under ``path`` by ranges of store time, as a stream would get them.
 
     Returns what two runs of a query can read: the first half, then everything.
+    The files of a half are written side by side and each spans much of its time,
+    so a run should take them in one batch: several would not be in store order.
     """
     raw = spark.read.schema(schemas.EXCEED_CELLS).parquet(table_path(base_dir, "exceed_cells"))
     cuts = raw.agg(F.percentile_approx(F.unix_micros("write_ts"), [k / n_files for k in range(1, n_files)])).first()[0] or []
@@ -257,7 +257,7 @@ def replay(spark: SparkSession, base_dir: str, outputs: tuple[str, ...] = OUTPUT
     root = run_folder(spark, "stream")
     for source in stored_in_order(spark, base_dir, f"{root}/source", n_files):
         job = HourlyStream(spark, base_dir, f"{root}/job", outputs=outputs, **sink)
-        job.start(raw_file_stream(spark, source, 64)).awaitTermination()
+        job.start(raw_file_stream(spark, source, None)).awaitTermination()
     close_open_hours(job)
     return f"{root}/job"
 

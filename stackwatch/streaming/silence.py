@@ -87,7 +87,7 @@ def stream_silence_alerts(spark: SparkSession, base_dir: str, pause: int = 1800)
     root = run_folder(spark, "silence")
     for source in stored_in_order(spark, base_dir, f"{root}/source"):
         job = SilenceAlerts(spark, base_dir, f"{root}/job", pause)
-        job.start(raw_file_stream(spark, source)).awaitTermination()
+        job.start(raw_file_stream(spark, source, None)).awaitTermination()
     return job.alerts()
 
 
