@@ -54,3 +54,17 @@ def test_newest_version_of_a_second():
     v = Row("second", "stored", "val_text", "value")
     rows = [v(1, 5, "a", None), v(1, 5, "b", None), v(1, 5, None, None), v(2, 9, None, None), v(2, 8, "7", 7.0)]
     assert keyed_hours.newest_by_second(rows) == {1: (5, "b", None), 2: (9, None, None)}
+
+
+def test_many_source_files_lose_no_reading(spark, scratch):
+    """Files of a half are in no order, so a second batch from them would come too late for the watermark of the first."""
+    tables = g.write_tables(spark, f"{scratch}/tables")
+    rows = [g.raw_row("101", k * 60, str(k % 50)) for k in range(2000)]  # made-up readings
+    spark.createDataFrame(rows, schemas.EXCEED_CELLS).repartition(80).write.mode("overwrite").parquet(f"{tables}/exceed_cells.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        found = keyed_hours.stateful_hour_close(spark, tables).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(r.n_readings for r in found) == EmissionPipeline(spark, tables).means.agg(F.sum("n_readings")).first()[0] > 0
