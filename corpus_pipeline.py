@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with every credential found in their texts replaced by a mask."""
-    masked = secret_scan.scan_secrets(docs).withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
+    masked = secret_scan.scan_secrets(docs, mask=secret_scan.MASK)
     return masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stackwatch.llm.textbytes import NOT_BLANK, Piece, find_words, hash_words, mix, pieces
+from stackwatch.llm.textbytes import NOT_BLANK, Piece, find_words, hash_words, mix, pieces, text_batches
 from stackwatch.llm.training import bounded_sample, train
 
 #: Bits of a feature's number; features with the same number share a weight.
@@ -123,7 +123,7 @@ def score_quality(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = np.frombuffer(shared.value, np.float32) if shared.value else np.zeros((1 << FEATURE_BITS) + 1, np.float32)
-        for batch in batches:
+        for batch in text_batches(batches, place):
             scores = [np.zeros(0)]
             for piece in pieces(batch.column(place)):
                 features, rows = ngram_features(piece)

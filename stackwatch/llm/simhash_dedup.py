@@ -27,7 +27,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 #: Ball values that a task compares at once.
-VALUES_AT_ONCE = 4_000_000
+VALUES_AT_ONCE = 1_000_000
 #: Ball values meant for one task; sets into how many prefixes the values are cut.
 VALUES_PER_PREFIX = 8_000_000
 

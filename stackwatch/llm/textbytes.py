@@ -7,7 +7,7 @@ of a loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -67,6 +67,17 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
         first = last
 
 
+def text_batches(batches: Iterable[pa.RecordBatch], place: int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in batches of about ``size`` bytes in the text column at ``place``; a longer text is a batch of its own.
+
+    Tasks that return whole rows hand them back in such small batches, so that
+    neither side holds a second copy of a large one.
+    """
+    for batch in batches:
+        for piece in pieces(batch.column(place), size):
+            yield batch.slice(piece.first, piece.n_rows)
+
+
 @dataclass
 class Words:
     """Start and end byte of each word, and for each row the number of words before it (one more entry at the end)."""
